@@ -16,7 +16,11 @@ from ingestguard.operators.ordinals import with_ordinal
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 ROW = ["table_name", "row_key"]
-VERSION = F.struct("ts", "seq")
+
+
+def version() -> Column:
+    """The order of a cell's versions: ts, then seq."""
+    return F.struct("ts", "seq")
 
 
 def table_cells(cells: DataFrame, table: str | None) -> DataFrame:
@@ -31,7 +35,7 @@ def current_cells(cells: DataFrame, by_row: bool = False) -> DataFrame:
     also serves a later grouping by row, so a row scan needs one shuffle.
     """
     source = cells.repartition(*ROW) if by_row else cells
-    latest = F.max_by(F.struct("ts", "seq", "value"), VERSION)
+    latest = F.max_by(F.struct("ts", "seq", "value"), version())
     return (source.groupBy(*CELL).agg(latest.alias("_cur"))
             .select(*CELL, "_cur.ts", "_cur.seq", "_cur.value"))
 
@@ -120,7 +124,7 @@ def decoded_key_collisions(cells: DataFrame) -> DataFrame:
 def cell_version_counts(cells: DataFrame) -> DataFrame:
     """Cells holding two or more distinct versions, with the current one."""
     versions = cells.dropDuplicates([*CELL, "ts", "seq"])
-    latest = F.max_by(F.struct("ts", "seq", "value"), VERSION)
+    latest = F.max_by(F.struct("ts", "seq", "value"), version())
     return (versions.groupBy(*CELL)
             .agg(F.count(F.lit(1)).alias("versions"), latest.alias("_cur"))
             .where(F.col("versions") > 1)
@@ -171,7 +175,7 @@ def pivot_current(cells: DataFrame, columns: list[tuple[str, str, str]]) -> Data
     for name, family, qualifier in columns:
         hit = (F.col("family") == F.lit(family.encode())) & \
               (F.col("qualifier") == F.lit(qualifier.encode()))
-        aggs.append(F.max_by(F.when(hit, F.col("value")), F.when(hit, VERSION)).alias(name))
+        aggs.append(F.max_by(F.when(hit, F.col("value")), F.when(hit, version())).alias(name))
     return cells.groupBy("row_key").agg(*aggs)
 
 
