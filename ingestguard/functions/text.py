@@ -46,22 +46,23 @@ def strict_json(text: ColumnOrName) -> Column:
 
     White space around the value is allowed.  Anything else (cut-off text,
     trailing characters, several values, non-standard tokens, duplicate
-    keys) gives null.  Spark's JSON parser stops after the first value, so
-    the text is parsed inside two wrappers: ``[text]`` must hold exactly one
-    element and ``[text,0]`` exactly two.  If the text closed the wrapper
-    early, both parses would stop at the same place and could not differ in
-    length, so the pair proves that the whole text is one value.
+    keys) gives null.  Spark's JSON readers stop after the first value, so
+    the text is read inside two wrappers: ``[text]`` must parse to exactly
+    one element and ``[text,0]`` must count exactly two.  If the text closed
+    the wrapper early, both reads would stop at the same place and could not
+    differ in length, so the pair proves that the whole text is one value.
+    The second read only counts elements and builds no value.
     """
     t = _col(text)
     one = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    two = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    two = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
+    return _one_value(one, two)
 
-    def at(v: Column, i: int) -> Column:
-        return F.variant_get(v, f"$[{i}]", "variant")
 
-    whole = (at(one, 0).isNotNull() & at(one, 1).isNull()
-             & at(two, 1).isNotNull() & at(two, 2).isNull())
-    return F.when(whole, at(one, 0))
+def _one_value(one: Column, two: Column) -> Column:
+    first = F.variant_get(one, "$[0]", "variant")
+    whole = first.isNotNull() & F.variant_get(one, "$[1]", "variant").isNull() & (two == 2)
+    return F.when(whole, first)
 
 
 def json_kind(text: ColumnOrName, parsed: Column) -> Column:
@@ -111,3 +112,19 @@ def utc_month(ts: ColumnOrName) -> Column:
     """The calendar month of a timestamp in UTC as 'YYYY-MM'."""
     wall = F.to_utc_timestamp(_col(ts), F.current_timezone())
     return F.date_format(wall, "yyyy-MM")
+
+
+def with_json_document(df, text: ColumnOrName, out: str = "_doc", kind: str = "_kind"):
+    """Add ``out`` (``strict_json`` of ``text``) and ``kind`` ('object', 'array', 'scalar').
+
+    The two wrapped parses are evaluated once per row inside a one-row
+    generator.  Filters on the result cannot move below a generator, so the
+    optimizer never copies the parses into later filters, and each text is
+    read exactly twice however often the result is used.
+    """
+    t = _col(text)
+    parses = F.struct(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).alias("_json_one"),
+                      F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))).alias("_json_two"))
+    staged = df.select("*", F.inline_outer(F.array(parses)))
+    doc = staged.withColumn(out, _one_value(F.col("_json_one"), F.col("_json_two")))
+    return doc.drop("_json_one", "_json_two").withColumn(kind, json_kind(t, F.col(out)))

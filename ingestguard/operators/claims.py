@@ -20,12 +20,12 @@ from ingestguard.functions.json_fields import (
 )
 from ingestguard.functions.text import (
     is_variant_object,
-    json_kind,
     strict_json,
     strip_null_members,
     utf8_text,
+    with_json_document,
 )
-from ingestguard.operators.messages import message_problem
+from ingestguard.operators.messages import with_message_problem
 from ingestguard.sources.topics import distinct_messages, topic_scan
 
 TEXT_FIELDS = ["claim_id", "policy_no", "incident_type", "currency", "status", "adjuster", "notes"]
@@ -41,24 +41,28 @@ def _array_items(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def body_records(body: Column) -> Column:
-    """The records of one response body as an array of VARIANT values.
+def with_body_records(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_items``: the records of each response body as an array of VARIANT values.
 
     A body that is one JSON value yields the elements of a top-level array,
     the elements of the ``data`` array of a top-level object, or the object
     itself.  Otherwise each line is tried on its own, for bodies of one JSON
     object per line.  Elements that are not objects are left as null so that
-    positions stay those of the body.
+    positions stay those of the body.  The body is parsed once, in its own
+    projection, before its parts are read.
     """
-    doc = strict_json(body)
-    kind = json_kind(body, doc)
+    parsed = with_json_document(responses, body, "_doc", "_kind")
+    doc, kind = F.col("_doc"), F.col("_kind")
     data = F.try_variant_get(doc, "$.data", "array<variant>")
     whole = (F.when(kind == "array", _array_items(doc))
              .when((kind == "object") & data.isNotNull(), data)
              .when(kind == "object", F.array(doc)))
-    lines = F.transform(F.split(body, r"\r?\n"), lambda line: strict_json(line))
-    items = F.when(doc.isNotNull(), whole).otherwise(lines)
-    return F.transform(items, lambda r: F.when(is_variant_object(r), r))
+    staged = parsed.withColumn("_whole", whole)
+    lines = F.transform(F.split(F.col(body), r"\r?\n"), lambda line: strict_json(line))
+    staged = staged.withColumn("_items", F.when(doc.isNull() & F.col(body).isNotNull(), lines)
+                               .otherwise(F.col("_whole")))
+    objects = F.transform(F.col("_items"), lambda r: F.when(is_variant_object(r), r))
+    return staged.withColumn("_items", objects).drop("_whole")
 
 
 def claim_fields(record: Column) -> list[Column]:
@@ -80,9 +84,9 @@ def claim_fields(record: Column) -> list[Column]:
 
 def parsed_records(responses: DataFrame) -> DataFrame:
     """``response_id, record_index, record`` for every claim record of every body."""
-    with_items = responses.where(F.col("body").isNotNull()).select(
-        "response_id", body_records(F.col("body")).alias("_items"))
-    return (with_items.select("response_id", F.posexplode("_items").alias("record_index", "record"))
+    with_items = with_body_records(responses.where(F.col("body").isNotNull())
+                                   .select("response_id", "body"))
+    return (with_items.select("response_id", F.posexplode_outer("_items").alias("record_index", "record"))
             .where(F.col("record").isNotNull())
             .select("response_id", F.col("record_index").cast("int"), "record"))
 
@@ -103,14 +107,15 @@ def corrupt_response_quarantine(responses: DataFrame) -> DataFrame:
     reason: 'null_body', 'empty' (empty or only white space), or 'not_json'.
     """
     body = F.col("body")
-    n_records = F.size(F.filter(body_records(body), lambda r: r.isNotNull()))
-    doc = strict_json(body)
-    empty_array = (json_kind(body, doc) == "array") & (F.size(_array_items(doc)) == 0)
+    parsed = with_body_records(responses.select("response_id", "url", "http_status", "body"))
+    n_records = F.size(F.filter(F.col("_items"), lambda r: r.isNotNull()))
+    empty_array = (F.col("_kind") == "array") & (F.size(_array_items(F.col("_doc"))) == 0)
     reason = (F.when(body.isNull(), "null_body")
               .when(F.trim(body, F.lit(" \t\n\r")) == "", "empty")
               .otherwise("not_json"))
-    bad = body.isNull() | ((F.coalesce(n_records, F.lit(0)) <= 0) & ~F.coalesce(empty_array, F.lit(False)))
-    return (responses.where(bad)
+    bad = body.isNull() | ((F.coalesce(n_records, F.lit(0)) <= 0)
+                           & ~F.coalesce(empty_array, F.lit(False)))
+    return (parsed.where(bad)
             .select("response_id", "url", "http_status", reason.alias("reason")))
 
 
@@ -140,21 +145,23 @@ def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     object yields one record, and ``[]`` or an empty body yields none.  Any
     other body (HTML, cut-off JSON, several objects on lines) is quarantined
     with the reason and publishes nothing.  Each record becomes compact JSON
-    with sorted keys and without null members.
+    with sorted keys and without null members.  Bodies are parsed once: the
+    parsed documents are checkpointed before both results are taken from
+    them.
     """
     body = F.col("body")
-    doc = strict_json(body)
-    kind = json_kind(body, doc)
     blank = body.isNull() | (F.trim(body, F.lit(" \t\n\r")) == "")
-    classified = responses.select("response_id", "url", "http_status", "body",
-                                  doc.alias("_doc"), kind.alias("_kind"), blank.alias("_blank"))
+    classified = (with_json_document(
+        responses.select("response_id", "url", "http_status", "body"), "body", "_doc", "_kind")
+        .withColumn("_blank", blank).drop("body").checkpoint(eager=True))
     usable = F.col("_kind").isin("array", "object")
     quarantine = (classified.where(~F.col("_blank") & ~F.coalesce(usable, F.lit(False)))
                   .select("response_id", "url", "http_status", F.lit("not_json").alias("reason")))
     items = (F.when(F.col("_kind") == "array", _array_items(F.col("_doc")))
              .when(F.col("_kind") == "object", F.array(F.col("_doc"))))
     records = (classified.where(usable)
-               .select("response_id", F.posexplode(items).alias("record_index", "_rec"))
+               .select("response_id", F.posexplode_outer(items).alias("record_index", "_rec"))
+               .where(F.col("_rec").isNotNull())
                .select("response_id", "record_index",
                        strip_null_members(F.to_json(F.col("_rec"))).alias("value")))
     return records, quarantine
@@ -162,10 +169,9 @@ def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def topic_claim_objects(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
     """Messages of a topic whose value is a valid UTF-8 JSON object, with the object parsed."""
-    parsed, problem = message_problem()
-    return (topic_scan(messages, topic)
-            .select("partition", "offset", "timestamp", parsed.alias("_obj"), problem.alias("_p"))
-            .where(F.col("_p").isNull()))
+    judged = with_message_problem(topic_scan(messages, topic)
+                                  .select("partition", "offset", "timestamp", "value"))
+    return judged.where(F.col("problem").isNull()).select("partition", "offset", "timestamp", "_obj")
 
 
 def claim_messages_parsed(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestguard.functions.text import json_kind, strict_json, utc_hour
+from ingestguard.functions.text import utc_hour, with_json_document
 from ingestguard.sources.topics import distinct_messages
 
 # Offsets are grouped into blocks of this many for per-partition scans;
@@ -99,29 +99,31 @@ def out_of_order_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> Dat
                     (F.unix_micros("prior_max") - F.unix_micros("timestamp")).alias("lag_us")))
 
 
-def message_problem(value: str = "value") -> tuple:
-    """The parsed object of a message value and the first problem it has, if any.
+def with_message_problem(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_obj`` (the parsed JSON object, if any) and ``problem`` (the first problem).
 
     Problems, first match wins: 'null_value', 'invalid_utf8', 'not_json'
-    (not exactly one JSON value), 'not_object'.
+    (not exactly one JSON value), 'not_object'.  Only valid UTF-8 text is
+    parsed.
     """
     raw = F.col(value)
-    text = raw.cast("string")
-    parsed = strict_json(text)
-    kind = json_kind(text, parsed)
+    valid = F.is_valid_utf8(raw.cast("string"))
+    staged = messages.withColumn("_valid", valid)
+    parsed = with_json_document(staged, F.when(F.col("_valid"), raw.cast("string")), "_obj", "_kind")
     problem = (F.when(raw.isNull(), "null_value")
-               .when(~F.is_valid_utf8(text), "invalid_utf8")
-               .when(parsed.isNull(), "not_json")
-               .when(kind != "object", "not_object"))
-    return parsed, problem
+               .when(~F.col("_valid"), "invalid_utf8")
+               .when(F.col("_obj").isNull(), "not_json")
+               .when(F.col("_kind") != "object", "not_object"))
+    return (parsed.withColumn("problem", problem)
+            .withColumn("_obj", F.when(F.col("problem").isNull(), F.col("_obj")))
+            .drop("_valid", "_kind"))
 
 
 def message_json_validation(messages: DataFrame) -> DataFrame:
     """Every message whose value is not a usable JSON object, with the reason."""
-    _, problem = message_problem()
-    return (distinct_messages(messages)
-            .select("topic", "partition", "offset", problem.alias("problem"))
-            .where(F.col("problem").isNotNull()))
+    judged = with_message_problem(distinct_messages(messages).select("topic", "partition", "offset", "value"))
+    return (judged.where(F.col("problem").isNotNull())
+            .select("topic", "partition", "offset", "problem"))
 
 
 def republished_messages(messages: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ingestguard.functions.text import utc_hour
 from ingestguard.functions.json_fields import json_string
 from ingestguard.operators.claims import latest_per_claim
-from ingestguard.operators.messages import message_problem
+from ingestguard.operators.messages import with_message_problem
 from ingestguard.operators.transforms import cells_from_messages
 from ingestguard.sources.topics import MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
 from ingestguard.sources.wide_column import wide_column_put
@@ -126,11 +126,9 @@ def claim_latest_upsert(messages: DataFrame, sink: str, checkpoint: str,
     arriving late never replaces a newer one; each batch upserts the claims
     it changed.
     """
-    parsed, problem = message_problem()
-    claims = (messages.where(F.col("topic") == F.lit(topic)).dropDuplicates(MESSAGE_ID)
-              .select("partition", "offset", "timestamp", parsed.alias("_obj"),
-                      problem.alias("_p"))
-              .where(F.col("_p").isNull())
+    unique = messages.where(F.col("topic") == F.lit(topic)).dropDuplicates(MESSAGE_ID)
+    claims = (with_message_problem(unique.select("partition", "offset", "timestamp", "value"))
+              .where(F.col("problem").isNull())
               .select(json_string(F.col("_obj"), "claim_id").alias("claim_id"),
                       json_string(F.col("_obj"), "status").alias("status"),
                       json_string(F.col("_obj"), "policy_no").alias("policy_no"),
@@ -154,8 +152,7 @@ def hourly_counts(messages: DataFrame, sink: str, checkpoint: str,
 def message_quarantine(messages: DataFrame, main_sink: str, quarantine_sink: str,
                        checkpoint: str, once: bool = True) -> StreamingQuery:
     """Route messages that are not usable JSON objects to quarantine; the rest flow on."""
-    _, problem = message_problem()
-    judged = messages.dropDuplicates(MESSAGE_ID).withColumn("problem", problem)
+    judged = with_message_problem(messages.dropDuplicates(MESSAGE_ID)).drop("_obj")
 
     def route(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
