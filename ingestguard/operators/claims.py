@@ -26,6 +26,7 @@ from ingestguard.functions.text import (
     with_json_document,
 )
 from ingestguard.operators.messages import with_message_problem
+from ingestguard.operators.ordinals import spread
 from ingestguard.sources.topics import distinct_messages, topic_scan
 
 TEXT_FIELDS = ["claim_id", "policy_no", "incident_type", "currency", "status", "adjuster", "notes"]
@@ -84,8 +85,8 @@ def claim_fields(record: Column) -> list[Column]:
 
 def parsed_records(responses: DataFrame) -> DataFrame:
     """``response_id, record_index, record`` for every claim record of every body."""
-    with_items = with_body_records(responses.where(F.col("body").isNotNull())
-                                   .select("response_id", "body"))
+    with_items = with_body_records(spread(responses.where(F.col("body").isNotNull())
+                                          .select("response_id", "body")))
     return (with_items.select("response_id", F.posexplode_outer("_items").alias("record_index", "record"))
             .where(F.col("record").isNotNull())
             .select("response_id", F.col("record_index").cast("int"), "record"))
@@ -107,7 +108,7 @@ def corrupt_response_quarantine(responses: DataFrame) -> DataFrame:
     reason: 'null_body', 'empty' (empty or only white space), or 'not_json'.
     """
     body = F.col("body")
-    parsed = with_body_records(responses.select("response_id", "url", "http_status", "body"))
+    parsed = with_body_records(spread(responses.select("response_id", "url", "http_status", "body")))
     n_records = F.size(F.filter(F.col("_items"), lambda r: r.isNotNull()))
     empty_array = (F.col("_kind") == "array") & (F.size(_array_items(F.col("_doc"))) == 0)
     reason = (F.when(body.isNull(), "null_body")
@@ -152,7 +153,7 @@ def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = F.col("body")
     blank = body.isNull() | (F.trim(body, F.lit(" \t\n\r")) == "")
     classified = (with_json_document(
-        responses.select("response_id", "url", "http_status", "body"), "body", "_doc", "_kind")
+        spread(responses.select("response_id", "url", "http_status", "body")), "body", "_doc", "_kind")
         .withColumn("_blank", blank).drop("body").checkpoint(eager=True))
     usable = F.col("_kind").isin("array", "object")
     quarantine = (classified.where(~F.col("_blank") & ~F.coalesce(usable, F.lit(False)))

@@ -50,3 +50,33 @@ def with_ordinal(df: DataFrame, order_by: Sequence[str], name: str = "ordinal",
         tagged["*"],
         (F.col(_ID) - F.col(_FIRST) + F.col(_BEFORE) + F.lit(first)).alias(name))
     return numbered.drop(_ID, _PART)
+
+
+def with_row_ordinal(df: DataFrame, name: str = "ordinal", first: int = 0) -> DataFrame:
+    """Number rows first, first + 1, ... in the order in which they are stored.
+
+    The rows are checkpointed, which fixes their order, and numbered by
+    position within their partition plus the sizes of earlier partitions.
+    No shuffle or sort is needed; only one size per partition is combined.
+    """
+    tagged = df.withColumn(_ID, F.monotonically_increasing_id()) \
+        .withColumn(_PART, F.shiftright(F.col(_ID), 33)).checkpoint(eager=True)
+    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE), F.min(_ID).alias(_FIRST))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a size bounded by the partition count.
+    starts = F.broadcast(sizes.select(_PART, _FIRST,
+                                      F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_BEFORE)))
+    numbered = tagged.join(starts, _PART).select(
+        tagged["*"], (F.col(_ID) - F.col(_FIRST) + F.col(_BEFORE) + F.lit(first)).alias(name))
+    return numbered.drop(_ID, _PART)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a frame of few, heavy rows (such as API bodies) over more tasks.
+
+    Only a frame with fewer partitions than the session's shuffle
+    parallelism is redistributed; a frame that is already spread is
+    returned as it is, so this never adds a shuffle to a large input.
+    """
+    n = partitions or default_parallelism(df)
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

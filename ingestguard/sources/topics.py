@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestguard.operators.ordinals import with_ordinal
+from ingestguard.operators.ordinals import with_row_ordinal
 
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
@@ -91,19 +91,19 @@ def topic_publish(values: DataFrame, table_path: str, topic: str,
     spark = values.sparkSession
     validate_topic_name(topic)
     existing = read_message_table(spark, table_path)
-    ends = None
+    ends: list = []
     count = partitions
     if existing is not None:
         mine = existing.where(F.col("topic") == F.lit(topic))
-        ends = mine.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
-        if count is None:
-            top = mine.agg(F.max("partition")).first()[0]
-            count = int(top) + 1 if top is not None else None
+        # One row per topic partition, fixed before anything is appended.
+        ends = mine.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect()
+        if count is None and ends:
+            count = max(r["partition"] for r in ends) + 1
     count = count or default_partitions
     stamp = timestamp or dt.datetime.now(dt.timezone.utc)
 
     body = values.select(F.col("value").cast("binary").alias("value"))
-    numbered = with_ordinal(body, ["value"], name="_i", first=0)
+    numbered = with_row_ordinal(body, name="_i", first=0)
     staged = numbered.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
@@ -112,15 +112,16 @@ def topic_publish(values: DataFrame, table_path: str, topic: str,
         F.floor(F.col("_i") / F.lit(count)).cast("bigint").alias("_rank"),
         F.lit(stamp).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    if ends is not None:
-        # One row per topic partition.
-        staged = staged.join(F.broadcast(ends), "partition", "left")
+    offset = F.col("_rank")
+    if ends:
+        starts = spark.createDataFrame([(r["partition"], r["_next"]) for r in ends],
+                                       "partition int, _next bigint")
+        staged = staged.join(F.broadcast(starts), "partition", "left")
         offset = F.coalesce(F.col("_next"), F.lit(0)) + F.col("_rank")
-    else:
-        offset = F.col("_rank")
+    # Computed from checkpointed rows and fixed start offsets, so every
+    # evaluation (the write, a retried task, the caller) gives the same rows.
     appended = staged.select("key", "value", "topic", "partition",
-                             offset.cast("bigint").alias("offset"),
-                             "timestamp", "timestampType").checkpoint(eager=True)
+                             offset.cast("bigint").alias("offset"), "timestamp", "timestampType")
     appended.sortWithinPartitions("topic", "partition", "offset") \
         .write.mode("append").parquet(table_path)
     return appended

@@ -133,3 +133,14 @@ def test_offset_gaps_and_late_messages_across_blocks(spark, offsets, block):
     late = sorted(r.offset for r in out_of_order_messages(df, block).collect())
     want_late = [o for i, o in enumerate(offs) if i and times[o] < max(times[p] for p in offs[:i])]
     assert late == want_late
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 5), min_size=0, max_size=50), st.integers(1, 7))
+def test_row_ordinal_is_dense(spark, values, parts):
+    from ingestguard.operators.ordinals import with_row_ordinal
+
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(parts)
+    got = with_row_ordinal(df, "n", 0).collect()
+    assert sorted(r.n for r in got) == list(range(len(values)))
+    assert sorted(r.v for r in got) == sorted(values)
