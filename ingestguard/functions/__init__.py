@@ -5,6 +5,7 @@ from ingestguard.functions.text import (
     json_kind,
     strict_json,
     strip_null_members,
+    utc_date,
     utc_hour,
     utc_month,
     utf8_text,
@@ -15,6 +16,7 @@ __all__ = [
     "json_kind",
     "strict_json",
     "strip_null_members",
+    "utc_date",
     "utc_hour",
     "utc_month",
     "utf8_text",

@@ -128,3 +128,8 @@ def with_json_document(df, text: ColumnOrName, out: str = "_doc", kind: str = "_
     staged = df.select("*", F.inline_outer(F.array(parses)))
     doc = staged.withColumn(out, _one_value(F.col("_json_one"), F.col("_json_two")))
     return doc.drop("_json_one", "_json_two").withColumn(kind, json_kind(t, F.col(out)))
+
+
+def utc_date(ts: ColumnOrName) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))

@@ -116,6 +116,11 @@ def warehouse_current_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.current_rows(_warehouse(spark, tables_dir), KEY)
 
 
+def warehouse_load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per warehouse load batch: rows, null keys and how many days late the rows landed."""
+    return ops.load_lag(_warehouse(spark, tables_dir), KEY)
+
+
 def jdbc_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ``people`` table with its own schema.
 

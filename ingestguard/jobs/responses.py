@@ -70,3 +70,8 @@ def api_topic_claim_reconciliation(spark: SparkSession, tables_dir: str) -> Data
     api = ops.claim_records_from_responses(_responses(spark, tables_dir))
     topic = ops.claim_messages_parsed(table(spark, tables_dir, "claim_messages"), TOPIC)
     return ops.api_topic_claim_reconciliation(api, topic)
+
+
+def response_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested page: fetches, successes, failures and distinct bodies."""
+    return ops.response_fetch_summary(_responses(spark, tables_dir))

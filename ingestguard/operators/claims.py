@@ -236,6 +236,25 @@ def api_topic_claim_reconciliation(api_records: DataFrame, topic_claims: DataFra
                     F.coalesce("_api", "_topic").alias("records")))
 
 
+def response_fetch_summary(responses: DataFrame) -> DataFrame:
+    """Per requested page: fetches, successes, failures and distinct bodies.
+
+    Pages are compared by URL with surrounding spaces removed and in lower
+    case, so a re-typed URL counts as the same page.  ``never_ok`` marks
+    pages with no successful (HTTP 200) fetch.
+    """
+    page = F.lower(F.trim(F.col("url")))
+    ok = (F.col("http_status") == 200).cast("bigint")
+    return (responses.groupBy(page.alias("page_url"))
+            .agg(F.count(F.lit(1)).alias("fetches"),
+                 F.sum(ok).alias("ok_fetches"),
+                 F.sum(1 - ok).alias("failed_fetches"),
+                 F.count_distinct("body").alias("distinct_bodies"),
+                 F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at"))
+            .withColumn("never_ok", F.col("ok_fetches") == 0))
+
+
 def decoded_topic_texts(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
     """Messages of a topic with a value, and the value decoded as text."""
     return (topic_scan(messages, topic).where(F.col("value").isNotNull())

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestguard.functions.text import utc_month
+from ingestguard.functions.text import utc_date, utc_month
 
 # Columns of the source person table, in order.
 PEOPLE_COLUMNS = ["people_id", "first_name", "last_name", "email", "phone", "birth_date",
@@ -146,3 +146,19 @@ def upsert_merge(source: DataFrame, warehouse: DataFrame, key: str = "people_id"
     only_target = current_rows(warehouse, key, cols).join(src.select(key), key, "left_anti")
     kept = only_target.select(*cols, F.lit("target").alias("origin"))
     return src.unionByName(kept)
+
+
+def load_lag(warehouse: DataFrame, key: str = "people_id", changed: str = "updated_at",
+             late_days: int = 7) -> DataFrame:
+    """Per load batch: rows written, null keys, and how late the rows landed.
+
+    A row's lag is the number of days from the UTC date of its last source
+    change to the day it was loaded; rows later than ``late_days`` count as
+    late.  One aggregate per batch, computed partially in each task.
+    """
+    lag = F.datediff(F.col("load_date"), utc_date(changed))
+    return (warehouse.groupBy("load_id", "load_date")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum(F.col(key).isNull().cast("bigint")).alias("null_keys"),
+                 F.max(lag).alias("max_lag_days"),
+                 F.sum((lag > late_days).cast("bigint")).alias("late_rows")))
