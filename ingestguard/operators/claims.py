@@ -124,19 +124,20 @@ def claim_duplicates_across_responses(responses: DataFrame) -> DataFrame:
     """Claims served in two or more records, and whether all their copies agree.
 
     ``identical`` compares every parsed column except the record's position,
-    nulls counting as equal: all copies agree when exactly one distinct
-    version of the claim was seen.
+    nulls counting as equal: the copies agree exactly when the smallest and
+    the greatest record of the claim are equal.  Both are kept by a partial
+    aggregate, so a claim served many times never gathers in one task.
     """
     recs = claim_records_from_responses(responses).where(F.col("claim_id").isNotNull())
-    compared = [c for c in RECORD_COLUMNS if c not in ("response_id", "record_index")]
-    versions = (recs.groupBy(*compared).agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("claim_id").agg(F.sum("_n").alias("occurrences"),
-                                         F.count(F.lit(1)).alias("_versions")))
+    compared = F.struct(*[c for c in RECORD_COLUMNS if c not in ("response_id", "record_index")])
+    per_claim = recs.groupBy("claim_id").agg(F.count(F.lit(1)).alias("occurrences"),
+                                             F.min(compared).alias("_lo"),
+                                             F.max(compared).alias("_hi"))
     carriers = (recs.select("claim_id", "response_id").distinct()
                 .groupBy("claim_id").agg(F.count(F.lit(1)).alias("responses")))
-    return (versions.where(F.col("occurrences") > 1).join(carriers, "claim_id")
+    return (per_claim.where(F.col("occurrences") > 1).join(carriers, "claim_id")
             .select("claim_id", "occurrences", "responses",
-                    (F.col("_versions") == 1).alias("identical")))
+                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
