@@ -147,25 +147,25 @@ def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     object yields one record, and ``[]`` or an empty body yields none.  Any
     other body (HTML, cut-off JSON, several objects on lines) is quarantined
     with the reason and publishes nothing.  Each record becomes compact JSON
-    with sorted keys and without null members.  Bodies are parsed once: the
-    parsed documents are checkpointed before both results are taken from
-    them.
+    with sorted keys and without null members.  Bodies are parsed once:
+    records and quarantined bodies come from one checkpointed frame.
     """
     body = F.col("body")
     blank = body.isNull() | (F.trim(body, F.lit(" \t\n\r")) == "")
-    classified = (with_json_document(
+    classified = with_json_document(
         spread(responses.select("response_id", "url", "http_status", "body")), "body", "_doc", "_kind")
-        .withColumn("_blank", blank).drop("body").checkpoint(eager=True))
-    usable = F.col("_kind").isin("array", "object")
-    quarantine = (classified.where(~F.col("_blank") & ~F.coalesce(usable, F.lit(False)))
-                  .select("response_id", "url", "http_status", F.lit("not_json").alias("reason")))
+    usable = F.coalesce(F.col("_kind").isin("array", "object"), F.lit(False))
     items = (F.when(F.col("_kind") == "array", _array_items(F.col("_doc")))
              .when(F.col("_kind") == "object", F.array(F.col("_doc"))))
-    records = (classified.where(usable)
-               .select("response_id", F.posexplode_outer(items).alias("record_index", "_rec"))
-               .where(F.col("_rec").isNotNull())
-               .select("response_id", "record_index",
-                       strip_null_members(F.to_json(F.col("_rec"))).alias("value")))
+    split = (classified.select("response_id", "url", "http_status",
+                               F.when(~blank & ~usable, F.lit("not_json")).alias("reason"),
+                               F.posexplode_outer(items).alias("record_index", "_rec"))
+             .select("response_id", "url", "http_status", "reason", "record_index",
+                     strip_null_members(F.to_json(F.col("_rec"))).alias("value"))
+             .checkpoint(eager=True))
+    records = split.where(F.col("value").isNotNull()).select("response_id", "record_index", "value")
+    quarantine = split.where(F.col("reason").isNotNull()).select(
+        "response_id", "url", "http_status", "reason")
     return records, quarantine
 
 
