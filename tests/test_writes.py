@@ -145,3 +145,13 @@ def test_snapshot_export_replaces_earlier(spark, scratch):
     per_table = {r.table_name: r["count"] for r in second.groupBy("table_name").count().collect()}
     assert per_table == {r.table_name: r.row_count
                          for r in cell_jobs.wide_column_row_count(spark, tables("odd")).collect()}
+
+
+def test_put_values(spark, scratch):
+    from ingestguard.sources.wide_column import put_values
+
+    name = ensure_wide_column_table(spark, _name("kv"), f"{scratch}/kv", "test_db", ("cf",))
+    df = spark.createDataFrame([("k1", "v1"), ("k2", None), (None, "v3")], "k string, v string")
+    assert put_values(df, name, "k", "v") == 2
+    assert put_values(df, name, "k", "v") == 0
+    assert {(bytes(r.row_key), r.value) for r in spark.table(name).collect()} == {(b"k1", b"v1"), (b"k2", None)}
