@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestguard.functions.text import utc_hour, with_json_document
+from ingestguard.operators.ordinals import default_parallelism
 from ingestguard.sources.topics import distinct_messages
 
 # Offsets are grouped into blocks of this many for per-partition scans;
@@ -148,14 +149,16 @@ def topic_compaction_by_key(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "key", "_last.offset", "_last.timestamp", "_last.value"))
 
 
-def top_message_keys(messages: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
+def top_message_keys(messages: DataFrame, k: int = 10, spread: int | None = None) -> DataFrame:
     """The ``k`` heaviest keys per topic, ties broken by key bytes.
 
     Ranking runs in two steps so no task holds all keys of a topic: the top
     ``k`` of each of ``spread`` hash slices of the keys, then the top ``k``
     among those candidates.  The global top ``k`` are always candidates.
     ``share`` divides by all messages of the topic, null keys included.
+    ``spread`` defaults to the session's parallelism (at least 64).
     """
+    spread = spread or max(64, default_parallelism(messages))
     m = distinct_messages(messages)
     totals = m.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     counts = (m.where(F.col("key").isNotNull()).groupBy("topic", "key")

@@ -19,7 +19,10 @@ _ID, _PART, _FIRST, _BEFORE, _SIZE = "_ord_id", "_ord_part", "_ord_first", "_ord
 
 
 def default_parallelism(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    """The larger of the shuffle partition count and the cluster's total cores."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism, 1)
 
 
 def with_ordinal(df: DataFrame, order_by: Sequence[str], name: str = "ordinal",
