@@ -20,7 +20,11 @@ def catalog_table_scan(spark: SparkSession, name: str) -> DataFrame:
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database if it is absent, optionally placing its tables under ``location``."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+    try:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+    except AnalysisException as err:
+        if "ALREADY_EXISTS" not in str(err):
+            raise
 
 
 def register_external_table(spark: SparkSession, name: str, path: str,

@@ -15,7 +15,11 @@ def data_root() -> str:
 
 
 def tables(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+    """The folder of one scale of test tables; a scale that is not there is skipped."""
+    folder = os.path.join(data_root(), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no test tables at {folder}")
+    return folder
 
 
 @pytest.fixture(scope="session")
