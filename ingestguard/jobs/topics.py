@@ -86,6 +86,11 @@ def top_message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_message_keys(_messages(spark, tables_dir), 10)
 
 
+def key_partition_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message keys found in more than one partition of their topic."""
+    return ops.key_partition_spread(_messages(spark, tables_dir))
+
+
 def topic_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and bytes per topic per UTC hour."""
     return ops.topic_hourly_counts(_messages(spark, tables_dir))

@@ -175,6 +175,20 @@ def top_message_keys(messages: DataFrame, k: int = 10, spread: int | None = None
                     (F.col("messages") / F.col("_total")).alias("share")))
 
 
+def key_partition_spread(messages: DataFrame) -> DataFrame:
+    """Keys found in more than one partition of their topic.
+
+    A producer key should always map to one partition; a key spread over
+    several breaks per-key ordering and compaction.  Keyless messages are
+    left out; keys compare as bytes.
+    """
+    per_partition = (distinct_messages(messages).where(F.col("key").isNotNull())
+                     .groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_partition.groupBy("topic", "key")
+            .agg(F.count(F.lit(1)).alias("partitions"), F.sum("_n").alias("messages"))
+            .where(F.col("partitions") > 1))
+
+
 def topic_hourly_counts(messages: DataFrame) -> DataFrame:
     """Messages and value bytes per topic per UTC hour of message time."""
     return hourly_counts(distinct_messages(messages))
