@@ -44,3 +44,25 @@ def test_the_check_finds_an_unpartitioned_window(spark):
 
     df = spark.range(10).withColumn("n", F.row_number().over(Window.orderBy("id")))
     assert _unpartitioned_windows(df)
+
+
+def _plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name, pushed", [
+    ("topic_scan", "EqualTo(topic,claims.ingest)"),
+    ("claim_latest_state", "EqualTo(topic,claims.ingest)"),
+    ("wide_column_scan", "EqualTo(table_name,claims_by_field)"),
+    ("claim_field_pivot", "EqualTo(table_name,claims_by_field)"),
+    ("incremental_load_count_check", "GreaterThan(people_id,14)"),
+    ("jdbc_query_scan", "GreaterThan(people_id,14)"),
+])
+def test_filters_reach_the_scan(spark, name, pushed):
+    assert pushed in _plan_text(JOBS[name](spark, tables("sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["full_load_count_check", "row_count"])
+def test_counts_read_no_columns(spark, name):
+    plan = _plan_text(JOBS[name](spark, tables("sf0.001")))
+    assert "ReadSchema: struct<>" in plan
