@@ -99,9 +99,11 @@ def wide_column_validate(cells: DataFrame, fail: bool = False) -> DataFrame:
     ``duplicate_keys`` adds n - 1 for each row-key text shared by n distinct
     raw keys, which is the number of distinct raw keys minus the number of
     distinct texts.  No cell can fail the scan: bytes are decoded with
-    replacement.
+    replacement.  Current versions are found per cell before anything is
+    grouped by row, so a row with a third of all cells is spread over many
+    tasks and only its partial counts meet.
     """
-    cur = current_cells(cells, by_row=True)
+    cur = current_cells(cells)
     rows = cur.groupBy("table_name", "row_key").agg(
         F.sum(is_empty_value(F.col("value")).cast("bigint")).alias("_empty"))
     per_table = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"),
