@@ -66,3 +66,11 @@ def test_filters_reach_the_scan(spark, name, pushed):
 def test_counts_read_no_columns(spark, name):
     plan = _plan_text(JOBS[name](spark, tables("sf0.001")))
     assert "ReadSchema: struct<>" in plan
+
+
+def test_registry_names_every_job():
+    from ingestguard.jobs.registry import all_jobs
+
+    jobs = all_jobs()
+    assert "full_load_count_check" in jobs and "streaming_dedup_messages" in jobs
+    assert len(jobs) == 69
