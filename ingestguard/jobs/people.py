@@ -167,9 +167,12 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filtered_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the warehouse table with ``people_id > 14``, counted through SQL."""
-    name = catalog_table(spark, tables_dir, "people_warehouse")
-    return checks.filtered_count_sql(spark, name, KEY, THRESHOLD)
+    """Rows of the warehouse table, read by catalog name, with ``people_id > 14``.
+
+    ``checks.filtered_count_sql`` gives the same count through SQL with the
+    table and threshold bound as parameters.
+    """
+    return checks.filtered_count(_warehouse(spark, tables_dir), F.col(KEY) > F.lit(THRESHOLD))
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
