@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestguard.functions.text import utf8_text
 from ingestguard.operators.cells import current_cells, is_empty_value, table_cells
-from ingestguard.operators.transforms import filter_above_key, key_above
+from ingestguard.operators.transforms import filter_above_key
 from ingestguard.sources.topics import topic_scan
 
 REPORT_COLUMNS = ["source_count", "target_count", "difference", "passed"]
@@ -119,8 +119,8 @@ def wide_column_validate(cells: DataFrame, fail: bool = False) -> DataFrame:
 
 
 __all__ = ["LoadCheckFailed", "assert_passed", "count_report", "full_load_count_check",
-           "incremental_count_check", "key_above", "row_count", "filtered_count",
-           "topic_store_count_check", "wide_column_validate"]
+           "incremental_count_check", "row_count", "filtered_count", "filtered_count_sql",
+           "topic_store_count_check", "unstored_messages", "wide_column_validate"]
 
 
 def unstored_messages(messages: DataFrame, cells: DataFrame, topic: str = "claims.ingest",

@@ -144,3 +144,15 @@ def test_row_ordinal_is_dense(spark, values, parts):
     got = with_row_ordinal(df, "n", 0).collect()
     assert sorted(r.n for r in got) == list(range(len(values)))
     assert sorted(r.v for r in got) == sorted(values)
+
+
+def test_filtered_count_through_sql(spark, scratch):
+    from ingestguard.plans.checks import filtered_count, filtered_count_sql
+    from ingestguard.sources.catalog import table_overwrite
+
+    df = spark.createDataFrame([(13,), (14,), (15,), (None,), (15,)], "people_id bigint")
+    spark.sql("CREATE DATABASE IF NOT EXISTS test_db")
+    table_overwrite(df, "test_db.counted", f"{scratch}/t")
+    assert filtered_count_sql(spark, "test_db.counted", "people_id", 14).first()["count"] == 2
+    assert filtered_count(df, F.col("people_id") > 14).first()["count"] == 2
+    assert filtered_count(df).first()["count"] == 5
