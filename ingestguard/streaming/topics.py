@@ -53,6 +53,21 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: st
             .load())
 
 
+def unique_messages(messages: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """One row per message identity across all batches and restarts.
+
+    By default every identity seen is kept in the state store, so a copy is
+    dropped however late it comes.  ``copies_within`` (such as '7 days')
+    bounds the state instead: identities are forgotten once the event-time
+    watermark has passed them by that much, which is exact as long as
+    copies arrive within that delay.
+    """
+    if copies_within is None:
+        return messages.dropDuplicates(MESSAGE_ID)
+    return (messages.withWatermark("timestamp", copies_within)
+            .dropDuplicatesWithinWatermark(MESSAGE_ID))
+
+
 def append_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Append one micro-batch to a sink folder, tagged with its batch id."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -112,9 +127,9 @@ def partition_counts(messages: DataFrame, sink: str, checkpoint: str,
 
 
 def dedup_messages(messages: DataFrame, sink: str, checkpoint: str,
-                   once: bool = True) -> StreamingQuery:
+                   once: bool = True, copies_within: str | None = None) -> StreamingQuery:
     """Pass each message identity downstream once, dropping redelivered copies."""
-    unique = messages.dropDuplicates(MESSAGE_ID).select(*MESSAGE_COLUMNS)
+    unique = unique_messages(messages, copies_within).select(*MESSAGE_COLUMNS)
     return _finish(_run(unique, checkpoint, lambda df, i: append_batch(df, sink, i)), once)
 
 

@@ -114,3 +114,13 @@ def test_dedup_quarantine_and_store_across_restart(spark, scratch, arrivals):
     want_cells = cells_from_messages(batch.where("topic = 'claims.ingest'").dropDuplicates(MESSAGE_ID))
     cols = ["row_key", "family", "qualifier", "ts", "seq", "value"]
     assert _rows(stored, cols) == _rows(want_cells, cols)
+
+
+def test_bounded_dedup_state(spark, scratch, arrivals):
+    inbox, arrive, batch = arrivals
+    for _ in range(2):
+        streams.dedup_messages(_stream(spark, inbox), f"{scratch}/d", f"{scratch}/d_ck",
+                               copies_within="3650 days")
+        arrive()
+    raw = spark.read.parquet(f"{scratch}/d")
+    assert raw.count() == batch.dropDuplicates(MESSAGE_ID).count()
