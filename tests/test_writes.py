@@ -155,3 +155,21 @@ def test_put_values(spark, scratch):
     assert put_values(df, name, "k", "v") == 2
     assert put_values(df, name, "k", "v") == 0
     assert {(bytes(r.row_key), r.value) for r in spark.table(name).collect()} == {(b"k1", b"v1"), (b"k2", None)}
+
+
+def test_ingest_from_urls(spark, scratch):
+    import os
+
+    from ingestguard.plans.ingest import api_ingest_from_urls
+
+    # Pages made up for the test.
+    pages = {"p1.json": '[{"claim_id":"C1"},{"claim_id":"C2"}]', "p2.json": "<html>busy</html>"}
+    for name, body in pages.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    urls = spark.createDataFrame([(f"file://{scratch}/{n}",) for n in [*pages, "gone.json"]], "url string")
+    targets = IngestTargets(message_table=f"{scratch}/m", topic="claims.ingest",
+                            cell_table=_name("urls"), cell_path=f"{scratch}/c",
+                            database="test_db", quarantine_path=f"{scratch}/q")
+    assert tuple(api_ingest_from_urls(urls, targets).first()) == (2, 2, 2, True)
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
