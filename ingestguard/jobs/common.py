@@ -41,3 +41,8 @@ def new_table_name(spark: SparkSession, stem: str) -> str:
 
 def job_dir(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
+
+
+def run_table(stem: str, folder: str) -> str:
+    """A wide-column table name for one run, from the run's folder."""
+    return f"{stem}_{folder.rsplit('/', 1)[-1][:12]}"

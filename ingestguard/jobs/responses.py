@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestguard.jobs.common import job_dir, table, work_database
+from ingestguard.jobs.common import job_dir, run_table, table, work_database
 from ingestguard.operators import claims as ops
 from ingestguard.plans.ingest import IngestTargets
 from ingestguard.plans.ingest import api_claims_ingest as ingest
@@ -30,7 +30,7 @@ def api_claims_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     table(spark, tables_dir, "claim_messages").select(*MESSAGE_COLUMNS) \
         .sortWithinPartitions("topic", "partition", "offset").write.parquet(messages)
     targets = IngestTargets(message_table=messages, topic=TOPIC,
-                            cell_table=f"claims_ingest_{folder.rsplit('/', 1)[-1][:12]}",
+                            cell_table=run_table("claims_ingest", folder),
                             cell_path=f"{folder}/cells", database=work_database(spark),
                             quarantine_path=f"{folder}/quarantine")
     return ingest(_responses(spark, tables_dir), targets)

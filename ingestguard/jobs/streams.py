@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestguard.jobs.common import job_dir, work_database
+from ingestguard.jobs.common import job_dir, run_table, work_database
 from ingestguard.sources.topics import MESSAGE_ID
 from ingestguard.sources.wide_column import CELL_COLUMNS, ensure_wide_column_table
 from ingestguard.streaming import topics as streams
@@ -24,8 +24,8 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_topic_to_wide_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every new 'claims.ingest' message as a cell; resumes without loss or duplicates."""
     folder = job_dir(spark, "streaming_topic_to_wide_column")
-    name = ensure_wide_column_table(spark, f"claims_stream_{folder.rsplit('/', 1)[-1][:12]}",
-                                    f"{folder}/cells", work_database(spark), ("cf",))
+    name = ensure_wide_column_table(spark, run_table("claims_stream", folder), f"{folder}/cells",
+                                    work_database(spark), ("cf",))
     streams.topic_to_wide_column(_stream(spark, tables_dir), name, f"{folder}/checkpoint", TOPIC)
     return spark.table(name).select(*CELL_COLUMNS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestguard.jobs.common import job_dir, table, work_database
+from ingestguard.jobs.common import job_dir, run_table, table, work_database
 from ingestguard.operators import claims as claim_ops
 from ingestguard.operators import messages as ops
 from ingestguard.operators import sketches
@@ -42,9 +42,9 @@ def message_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wide_column_put(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each 'claims.ingest' message with a value as one cell of a new table."""
-    spark_dir = job_dir(spark, "wide_column_put")
-    name = ensure_wide_column_table(spark, f"claims_ingest_{spark_dir.rsplit('/', 1)[-1][:12]}",
-                                    f"{spark_dir}/cells", work_database(spark), ("cf",))
+    folder = job_dir(spark, "wide_column_put")
+    name = ensure_wide_column_table(spark, run_table("claims_ingest", folder), f"{folder}/cells",
+                                    work_database(spark), ("cf",))
     put_cells(cells_from_messages(scan_topic(_messages(spark, tables_dir), TOPIC)), name)
     return spark.table(name).select(*CELL_COLUMNS)
 
