@@ -10,7 +10,7 @@ import pytest
 
 from ingestguard.jobs import people, topics
 from ingestguard.sources.http import http_fetch
-from tests import reference as ref
+from tests import plain as ref
 from tests.conftest import tables
 
 

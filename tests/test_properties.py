@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ingestguard.functions.text import java_string_hash, strip_null_members
-from tests.reference import java_hash
+from tests.plain import java_hash
 
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
 

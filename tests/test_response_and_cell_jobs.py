@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ingestguard.jobs import cells, responses
-from tests import reference as ref
+from tests import plain as ref
 from tests.conftest import tables
 
 SCALES = ["sf0.01", "odd"]

@@ -17,7 +17,7 @@ from ingestguard.plans.ingest import IngestTargets, api_claims_ingest
 from ingestguard.sources.catalog import table_overwrite
 from ingestguard.sources.topics import InvalidName, topic_publish
 from ingestguard.sources.wide_column import ensure_wide_column_table, wide_column_put
-from tests import reference as ref
+from tests import plain as ref
 from tests.conftest import tables
 
 
