@@ -29,14 +29,9 @@ from ingestguard.operators.messages import with_message_problem
 from ingestguard.operators.ordinals import spread
 from ingestguard.sources.topics import distinct_messages, topic_scan
 
-TEXT_FIELDS = ["claim_id", "policy_no", "incident_type", "currency", "status", "adjuster", "notes"]
 RECORD_COLUMNS = ["response_id", "record_index", "claim_id", "policy_no", "people_id",
                   "claim_date", "reported_at", "incident_type", "amount", "currency",
                   "status", "adjuster", "notes"]
-MESSAGE_CLAIM_COLUMNS = ["partition", "offset", "timestamp", "claim_id", "policy_no",
-                         "people_id", "claim_date", "reported_at", "incident_type", "amount",
-                         "currency", "status", "adjuster"]
-
 
 def _array_items(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")

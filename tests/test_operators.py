@@ -156,3 +156,15 @@ def test_filtered_count_through_sql(spark, scratch):
     assert filtered_count_sql(spark, "test_db.counted", "people_id", 14).first()["count"] == 2
     assert filtered_count(df, F.col("people_id") > 14).first()["count"] == 2
     assert filtered_count(df).first()["count"] == 5
+
+
+def test_flattening_a_scan_equals_decoding_current_cells(spark):
+    t = "t"
+    rows = [(t, b"r1", b"d", b"q", 5, 1, b"old"), (t, b"r1", b"d", b"q", 5, 2, b"n\xffew"),
+            (t, b"r\xfe2", b"d", b"a", 1, 1, None), (t, b"r\xfe2", b"m", b"b", 1, 1, b"")]
+    cells = _cells(spark, rows)
+    flat = cell_ops.explode_cells(cell_ops.wide_column_scan(cells))
+    direct = cell_ops.current_cells_text(cells)
+    cols = ["table_name", "row_key", "row_key_text", "family", "qualifier", "value"]
+    assert sorted(map(tuple, flat.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, direct.select(*cols).collect()), key=repr)
