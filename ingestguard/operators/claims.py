@@ -33,6 +33,7 @@ RECORD_COLUMNS = ["response_id", "record_index", "claim_id", "policy_no", "peopl
                   "claim_date", "reported_at", "incident_type", "amount", "currency",
                   "status", "adjuster", "notes"]
 
+
 def _array_items(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
