@@ -173,3 +173,37 @@ def test_ingest_from_urls(spark, scratch):
                             database="test_db", quarantine_path=f"{scratch}/q")
     assert tuple(api_ingest_from_urls(urls, targets).first()) == (2, 2, 2, True)
     assert spark.read.parquet(f"{scratch}/q").count() == 1
+
+
+class _FileStore:
+    """A stand-in store client for the test: each batch becomes one JSON file."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def put(self, batch):
+        import json
+        import uuid as _uuid
+
+        with open(f"{self.folder}/{_uuid.uuid4().hex}.json", "w") as f:
+            json.dump([{k: (v.hex() if isinstance(v, (bytes, bytearray)) else v) for k, v in c.items()}
+                       for c in batch], f)
+
+    def close(self):
+        pass
+
+
+def test_put_to_store_in_batches(spark, scratch):
+    import glob
+    import json
+
+    from ingestguard.sources.wide_column import put_to_store
+
+    msgs = spark.read.parquet(f"{tables('odd')}/claim_messages.parquet").where("topic = 'claims.ingest'")
+    cells = cells_from_messages(msgs.dropDuplicates(["partition", "offset"])).repartition(3)
+    folder = scratch
+    put_to_store(cells, lambda: _FileStore(folder), batch_size=500)
+    batches = [json.load(open(p)) for p in glob.glob(f"{scratch}/*.json")]
+    assert all(len(b) <= 500 for b in batches)
+    sent = sorted(c["row_key"] for b in batches for c in b)
+    assert sent == sorted(bytes(r.row_key).hex() for r in cells.collect())
