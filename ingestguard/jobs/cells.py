@@ -93,3 +93,9 @@ def unstored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of 'claims.ingest' whose text was never stored in 'claims_ingest'."""
     return checks.unstored_messages(table(spark, tables_dir, "claim_messages"),
                                     _cells(spark, tables_dir))
+
+
+def cell_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact every wide-column table to the current version of each cell."""
+    folder = f"{job_dir(spark, 'cell_table_compaction')}/compacted"
+    return loads.cell_table_compaction(_cells(spark, tables_dir), folder)

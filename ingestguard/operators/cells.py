@@ -40,6 +40,17 @@ def current_cells(cells: DataFrame, by_row: bool = False) -> DataFrame:
             .select(*CELL, "_cur.ts", "_cur.seq", "_cur.value"))
 
 
+def compact_cells(cells: DataFrame) -> DataFrame:
+    """Only the current version of every cell, in the cell layout (with ``table_name``).
+
+    This is what a major compaction that keeps one version leaves: older
+    versions and exported copies are gone, and a cell whose current value
+    is null keeps that null version.
+    """
+    return current_cells(cells).select("table_name", "row_key", "family", "qualifier",
+                                       "ts", "seq", "value")
+
+
 def _sorted_cells() -> Column:
     return F.array_sort(F.collect_list(F.struct("family", "qualifier", "value")))
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ingestguard.operators.cells import wide_column_scan
+from ingestguard.operators.cells import compact_cells, wide_column_scan
 from ingestguard.operators.people import upsert_merge
 from ingestguard.operators.transforms import filter_above_key
 from ingestguard.plans.checks import incremental_count_check
@@ -95,3 +95,18 @@ def read_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     newest = exported.agg(F.max("snapshot")).first()[0]
     return (exported.where(F.col("snapshot") == F.lit(newest))
             .select("table_name", "row_key", "cells"))
+
+
+def cell_table_compaction(cells: DataFrame, folder: str) -> DataFrame:
+    """Write the current version of every cell to ``folder`` and return what was written.
+
+    The compacted cells are partitioned by table and by the UTC day of the
+    version, rebalanced so that each partition gets about one file.
+    """
+    from ingestguard.sources.wide_column import DAY, version_day
+
+    compacted = compact_cells(cells).withColumn(DAY, version_day(F.col("ts")))
+    (compacted.hint("rebalance", "table_name", DAY)
+     .write.mode("errorifexists").partitionBy("table_name", DAY).parquet(folder))
+    return (cells.sparkSession.read.parquet(folder)
+            .select("table_name", "row_key", "family", "qualifier", "ts", "seq", "value"))
