@@ -10,7 +10,7 @@ from ingestguard.operators import claims as ops
 from ingestguard.plans.ingest import IngestTargets
 from ingestguard.plans.ingest import api_claims_ingest as ingest
 from ingestguard.sources.http import http_fetch as fetch
-from ingestguard.sources.topics import MESSAGE_COLUMNS
+from ingestguard.sources.tables import table_path
 
 TOPIC = "claims.ingest"
 
@@ -22,17 +22,15 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_claims_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the successful API responses into the claim topic and a new wide-column table.
 
-    The archived topic is first copied into this run's folder, so that
-    publishing appends to a topic the job owns.
+    The landed ``claim_messages`` is the topic's read-only archive; this
+    run's messages are appended to a folder of its own on top of it.
     """
     folder = job_dir(spark, "api_claims_ingest")
-    messages = f"{folder}/messages"
-    table(spark, tables_dir, "claim_messages").select(*MESSAGE_COLUMNS) \
-        .sortWithinPartitions("topic", "partition", "offset").write.parquet(messages)
-    targets = IngestTargets(message_table=messages, topic=TOPIC,
+    targets = IngestTargets(message_table=f"{folder}/messages", topic=TOPIC,
                             cell_table=run_table("claims_ingest", folder),
                             cell_path=f"{folder}/cells", database=work_database(spark),
-                            quarantine_path=f"{folder}/quarantine")
+                            quarantine_path=f"{folder}/quarantine",
+                            archive=table_path(tables_dir, "claim_messages"))
     return ingest(_responses(spark, tables_dir), targets)
 
 

@@ -76,9 +76,22 @@ def read_message_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_message_log(spark: SparkSession, append_path: str,
+                     archive: str | None = None) -> DataFrame | None:
+    """The messages of an append folder on top of an optional read-only archive."""
+    parts = [read_message_table(spark, p) for p in (archive, append_path) if p]
+    parts = [p.select(*MESSAGE_COLUMNS) for p in parts if p is not None]
+    if not parts:
+        return None
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    return log
+
+
 def topic_publish(values: DataFrame, table_path: str, topic: str,
                   partitions: int | None = None, default_partitions: int = 6,
-                  timestamp: dt.datetime | None = None) -> DataFrame:
+                  timestamp: dt.datetime | None = None, archive: str | None = None) -> DataFrame:
     """Append one keyless message per row of ``values.value`` to a topic of a message table.
 
     Within each topic partition offsets continue after the last one, with no
@@ -86,11 +99,13 @@ def topic_publish(values: DataFrame, table_path: str, topic: str,
     keeps its partition count; a new one gets ``partitions`` or
     ``default_partitions``).  Every message of one call carries the same
     create time.  The appended messages are returned.  Only one publisher
-    may write to a topic of the table at a time.
+    may write to a topic of the table at a time.  With ``archive``, the
+    topic also holds the messages of that read-only table, and offsets
+    continue after them; nothing is copied from it.
     """
     spark = values.sparkSession
     validate_topic_name(topic)
-    existing = read_message_table(spark, table_path)
+    existing = read_message_log(spark, table_path, archive)
     ends: list = []
     count = partitions
     if existing is not None:

@@ -207,3 +207,20 @@ def test_put_to_store_in_batches(spark, scratch):
     assert all(len(b) <= 500 for b in batches)
     sent = sorted(c["row_key"] for b in batches for c in b)
     assert sent == sorted(bytes(r.row_key).hex() for r in cells.collect())
+
+
+def test_ingest_on_top_of_an_archive(spark, scratch):
+    archive = f"{tables('odd')}/claim_messages.parquet"
+    base = len({(m["partition"], m["offset"]) for m in ref.distinct_messages(tables("odd"))
+                if m["topic"] == "claims.ingest"})
+    responses = spark.createDataFrame(BODIES, "response_id bigint, url string, http_status int, body string")
+    targets = IngestTargets(message_table=f"{scratch}/m", topic="claims.ingest",
+                            cell_table=_name("arch"), cell_path=f"{scratch}/c",
+                            database="test_db", quarantine_path=f"{scratch}/q", archive=archive)
+    first = api_claims_ingest(responses, targets).first()
+    second = api_claims_ingest(responses, targets).first()
+    assert (first.fetched_rows, first.topic_rows, first.passed) == (3, base + 3, True)
+    assert (second.topic_rows, second.passed) == (base + 6, True)
+    appended = spark.read.parquet(f"{scratch}/m")
+    assert appended.count() == 6
+    assert appended.groupBy("partition", "offset").count().where("count > 1").count() == 0
