@@ -12,6 +12,8 @@ from ingestguard.workspace import run_dir, shared_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One landed table; also makes sure that the session has a folder for checkpoints."""
+    shared_dir(spark)
     return read_table(spark, tables_dir, name)
 
 

@@ -2,8 +2,9 @@
 
 Jobs never write next to the process: they use the shared folder that the
 cluster names in ``spark.checkpoint.dir`` (the folder Spark also uses for
-``DataFrame.checkpoint``), so every executor and a restarted driver see the
-same files.  Each run gets its own fresh sub-folder.
+``DataFrame.checkpoint``), or else a folder of the session's warehouse, so
+every executor and a restarted driver see the same files.  Each run gets its
+own fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -13,19 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class WorkspaceNotConfigured(RuntimeError):
-    """Raised when the session names no shared folder to write to."""
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of this session, from ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder of this session, which is also its checkpoint folder from now on."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise WorkspaceNotConfigured(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
-            "that every executor can reach")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ingestguard"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
