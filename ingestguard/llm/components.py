@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingestguard.workspace import run_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table of this run and read back, for loops whose plans must not grow."""
+    path = run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in ``edges`` (a, b), component being the least id reachable.
@@ -13,17 +22,18 @@ def components(edges: DataFrame) -> DataFrame:
     that component's own, so long chains shrink fast.  Only a count comes to
     the driver.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .distinct().checkpoint()
-    found = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select(
-        "id", F.least("id", "near").alias("component")).checkpoint()
+    both = stored(edges.select("a", "b").unionByName(
+        edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    found = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select(
+        "id", F.least("id", "near").alias("component")))
     while True:
         near = both.join(found.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
             F.min("component").alias("near"))
         lower = found.join(near, "id").select("id", "component", F.least("component", "near").alias("to"))
         ahead = found.select(F.col("id").alias("to"), F.col("component").alias("next"))
-        moved = lower.join(ahead, "to").select("id", F.least("to", "next").alias("component"),
-                                               (F.col("component") != F.least("to", "next")).alias("moved")).checkpoint()
+        moved = stored(lower.join(ahead, "to").select(
+            "id", F.least("to", "next").alias("component"),
+            (F.col("component") != F.least("to", "next")).alias("moved")))
         found = moved.select("id", "component")
         if moved.where("moved").isEmpty():
             return found
