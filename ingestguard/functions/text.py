@@ -41,12 +41,18 @@ def java_string_hash(text: ColumnOrName) -> Column:
 JSON_WHITESPACE = " \t\n\r"
 
 
+def accept_repeated_names(spark) -> None:
+    """Let this session read JSON objects that repeat a member name, which is valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(text: ColumnOrName) -> Column:
     """Parse text that holds exactly one JSON value into a VARIANT.
 
     White space around the value is allowed.  Anything else (cut-off text,
-    trailing characters, several values, non-standard tokens, duplicate
-    keys) gives null.  Spark's JSON readers stop after the first value, so
+    trailing characters, several values, non-standard tokens) gives null.
+    A member name may occur twice; the last one counts (see
+    ``accept_repeated_names``).  Spark's JSON readers stop after the first value, so
     the text is read inside two wrappers: ``[text]`` must parse to exactly
     one element and ``[text,0]`` must count exactly two.  If the text closed
     the wrapper early, both reads would stop at the same place and could not
@@ -122,6 +128,7 @@ def with_json_document(df, text: ColumnOrName, out: str = "_doc", kind: str = "_
     optimizer never copies the parses into later filters, and each text is
     read exactly twice however often the result is used.
     """
+    accept_repeated_names(df.sparkSession)
     t = _col(text)
     parses = F.struct(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).alias("_json_one"),
                       F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))).alias("_json_two"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ingestguard.jobs.common import job_dir, run_table, table, work_database
 from ingestguard.operators import claims as ops
+from ingestguard.operators import json_records
+from ingestguard.operators.ordinals import spread
 from ingestguard.plans.ingest import IngestTargets
 from ingestguard.plans.ingest import api_claims_ingest as ingest
 from ingestguard.sources.http import http_fetch as fetch
@@ -73,3 +75,10 @@ def api_topic_claim_reconciliation(spark: SparkSession, tables_dir: str) -> Data
 def response_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested page: fetches, successes, failures and distinct bodies."""
     return ops.response_fetch_summary(_responses(spark, tables_dir))
+
+
+def json_infer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infer one schema from all API records, store the records in it, and list its fields."""
+    bodies = spread(table(spark, tables_dir, "claim_responses").select("response_id", "body"), "response_id")
+    json_records.json_infer_records(bodies).write.parquet(f"{job_dir(spark, 'json_infer_records')}/records")
+    return json_records.field_summary(bodies)

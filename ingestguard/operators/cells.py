@@ -28,15 +28,10 @@ def table_cells(cells: DataFrame, table: str | None) -> DataFrame:
     return cells if table is None else cells.where(F.col("table_name") == F.lit(table))
 
 
-def current_cells(cells: DataFrame, by_row: bool = False) -> DataFrame:
-    """One row per cell with its current value, ``ts`` and ``seq``.
-
-    With ``by_row`` the cells are first hashed on (table, row key), which
-    also serves a later grouping by row, so a row scan needs one shuffle.
-    """
-    source = cells.repartition(*ROW) if by_row else cells
+def current_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell with its current value, ``ts`` and ``seq``; versions are reduced before they are shuffled."""
     latest = F.max_by(F.struct("ts", "seq", "value"), version())
-    return (source.groupBy(*CELL).agg(latest.alias("_cur"))
+    return (cells.groupBy(*CELL).agg(latest.alias("_cur"))
             .select(*CELL, "_cur.ts", "_cur.seq", "_cur.value"))
 
 
@@ -61,7 +56,7 @@ def wide_column_scan(cells: DataFrame, table: str | None = None) -> DataFrame:
     Cells are sorted by family, then qualifier, as unsigned bytes; a null
     current value stays null.  Output: ``table_name, row_key, cells``.
     """
-    cur = current_cells(table_cells(cells, table), by_row=True)
+    cur = current_cells(table_cells(cells, table))
     return cur.groupBy(*ROW).agg(_sorted_cells().alias("cells"))
 
 

@@ -27,7 +27,7 @@ from ingestguard.functions.text import (
 )
 from ingestguard.operators.messages import with_message_problem
 from ingestguard.operators.ordinals import spread
-from ingestguard.sources.topics import distinct_messages, topic_scan
+from ingestguard.sources.topics import topic_scan
 
 RECORD_COLUMNS = ["response_id", "record_index", "claim_id", "policy_no", "people_id",
                   "claim_date", "reported_at", "incident_type", "amount", "currency",
@@ -44,7 +44,8 @@ def with_body_records(responses: DataFrame, body: str = "body") -> DataFrame:
     A body that is one JSON value yields the elements of a top-level array,
     the elements of the ``data`` array of a top-level object, or the object
     itself.  Otherwise each line is tried on its own, for bodies of one JSON
-    object per line.  Elements that are not objects are left as null so that
+    object per line, which means that every line with text begins with a
+    brace.  Elements that are not objects are left as null so that
     positions stay those of the body.  The body is parsed once, in its own
     projection, before its parts are read.
     """
@@ -56,7 +57,8 @@ def with_body_records(responses: DataFrame, body: str = "body") -> DataFrame:
              .when(kind == "object", F.array(doc)))
     staged = parsed.withColumn("_whole", whole)
     lines = F.transform(F.split(F.col(body), r"\r?\n"), lambda line: strict_json(line))
-    staged = staged.withColumn("_items", F.when(doc.isNull() & F.col(body).isNotNull(), lines)
+    one_per_line = ~F.col(body).rlike(r"(?m)^[ \t]*[^ \t\r\n{]")
+    staged = staged.withColumn("_items", F.when(doc.isNull() & one_per_line, lines)
                                .otherwise(F.col("_whole")))
     objects = F.transform(F.col("_items"), lambda r: F.when(is_variant_object(r), r))
     return staged.withColumn("_items", objects).drop("_whole")
@@ -82,7 +84,7 @@ def claim_fields(record: Column) -> list[Column]:
 def parsed_records(responses: DataFrame) -> DataFrame:
     """``response_id, record_index, record`` for every claim record of every body."""
     with_items = with_body_records(spread(responses.where(F.col("body").isNotNull())
-                                          .select("response_id", "body")))
+                                          .select("response_id", "body"), "response_id"))
     return (with_items.select("response_id", F.posexplode_outer("_items").alias("record_index", "record"))
             .where(F.col("record").isNotNull())
             .select("response_id", F.col("record_index").cast("int"), "record"))
@@ -104,7 +106,7 @@ def corrupt_response_quarantine(responses: DataFrame) -> DataFrame:
     reason: 'null_body', 'empty' (empty or only white space), or 'not_json'.
     """
     body = F.col("body")
-    parsed = with_body_records(spread(responses.select("response_id", "url", "http_status", "body")))
+    parsed = with_body_records(spread(responses.select("response_id", "url", "http_status", "body"), "response_id"))
     n_records = F.size(F.filter(F.col("_items"), lambda r: r.isNotNull()))
     empty_array = (F.col("_kind") == "array") & (F.size(_array_items(F.col("_doc"))) == 0)
     reason = (F.when(body.isNull(), "null_body")
@@ -126,14 +128,12 @@ def claim_duplicates_across_responses(responses: DataFrame) -> DataFrame:
     """
     recs = claim_records_from_responses(responses).where(F.col("claim_id").isNotNull())
     compared = F.struct(*[c for c in RECORD_COLUMNS if c not in ("response_id", "record_index")])
-    per_claim = recs.groupBy("claim_id").agg(F.count(F.lit(1)).alias("occurrences"),
-                                             F.min(compared).alias("_lo"),
-                                             F.max(compared).alias("_hi"))
-    carriers = (recs.select("claim_id", "response_id").distinct()
-                .groupBy("claim_id").agg(F.count(F.lit(1)).alias("responses")))
-    return (per_claim.where(F.col("occurrences") > 1).join(carriers, "claim_id")
-            .select("claim_id", "occurrences", "responses",
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+    per_response = recs.groupBy("claim_id", "response_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(compared).alias("_lo"), F.max(compared).alias("_hi"))
+    return (per_response.groupBy("claim_id")
+            .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("responses"),
+                 F.min("_lo").eqNullSafe(F.max("_hi")).alias("identical"))
+            .where(F.col("occurrences") > 1))
 
 
 def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,7 +149,7 @@ def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = F.col("body")
     blank = body.isNull() | (F.trim(body, F.lit(" \t\n\r")) == "")
     classified = with_json_document(
-        spread(responses.select("response_id", "url", "http_status", "body")), "body", "_doc", "_kind")
+        spread(responses.select("response_id", "url", "http_status", "body"), "response_id"), "body", "_doc", "_kind")
     usable = F.coalesce(F.col("_kind").isin("array", "object"), F.lit(False))
     items = (F.when(F.col("_kind") == "array", _array_items(F.col("_doc")))
              .when(F.col("_kind") == "object", F.array(F.col("_doc"))))
@@ -246,18 +246,12 @@ def response_fetch_summary(responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("fetches"),
                  F.sum(ok).alias("ok_fetches"),
                  F.sum(1 - ok).alias("failed_fetches"),
-                 F.count_distinct("body").alias("distinct_bodies"),
+                 F.count_distinct(F.sha2("body", 256)).alias("distinct_bodies"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"))
             .withColumn("never_ok", F.col("ok_fetches") == 0))
 
 
-def decoded_topic_texts(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
-    """Messages of a topic with a value, and the value decoded as text."""
-    return (topic_scan(messages, topic).where(F.col("value").isNotNull())
-            .select("partition", "offset", "timestamp", utf8_text("value").alias("text")))
-
-
 __all__ = [
     "api_topic_claim_reconciliation",
     "claim_duplicates_across_responses",
@@ -265,7 +259,5 @@ __all__ = [
     "claim_messages_parsed",
     "claim_records_from_responses",
     "corrupt_response_quarantine",
-    "decoded_topic_texts",
-    "distinct_messages",
     "ingest_records",
 ]

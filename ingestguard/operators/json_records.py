@@ -17,12 +17,13 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestguard.functions.text import with_json_document
+from ingestguard.functions.text import is_variant_object, with_json_document
 
 
 def _ddl(variant_schema: str) -> str:
-    ddl = variant_schema.replace("OBJECT<", "STRUCT<")
-    return re.sub(r"\b(VARIANT|VOID)\b", "STRING", ddl)
+    """Types follow a colon or an opening bracket; field names that look like types stay."""
+    ddl = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", variant_schema)
+    return re.sub(r"(: |ARRAY<)(?:VARIANT|VOID)\b", r"\1STRING", ddl)
 
 
 def inferred_schema(records: DataFrame, record_col: str = "_rec") -> str | None:
@@ -33,14 +34,40 @@ def inferred_schema(records: DataFrame, record_col: str = "_rec") -> str | None:
     return _ddl(merged)
 
 
-def json_infer_records(bodies: DataFrame, body_col: str = "body",
-                       schema: str | None = None) -> DataFrame:
-    """One row per record of every JSON document, typed by ``schema`` or by inference."""
+def field_summary(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """field, type and records for every field name at the top level of any record.
+
+    ``records`` counts those where the field is not null.  Numbers are
+    'bigint', or 'double' if any has a fraction or an exponent; fields of
+    mixed kinds, or only of nulls, are 'string'.
+    """
+    fields = _object_records(bodies, body_col)[1].select(
+        F.explode(F.try_variant_get("_rec", "$", "map<string,variant>")).alias("field", "_value"))
+    kind = F.schema_of_variant("_value")
+    plain = (F.when(kind == "VOID", None).when(kind == "BIGINT", "bigint").when(kind == "BOOLEAN", "boolean")
+             .when(kind.startswith("OBJECT"), "struct").when(kind.startswith("ARRAY"), "array")
+             .when(kind == "STRING", "string")
+             .when(kind.rlike(r"^DECIMAL\(\d+,\s*0\)$"), "bigint").otherwise("double"))
+    kinds = F.collect_set("_kind")  # at most six kinds
+    return (fields.select("field", plain.alias("_kind")).groupBy("field")
+            .agg(F.count("_kind").alias("records"), kinds.alias("_kinds"))
+            .select("field", F.when(F.size("_kinds") == 1, F.col("_kinds")[0])
+                    .when(F.array_sort("_kinds") == F.array(F.lit("bigint"), F.lit("double")), "double")
+                    .otherwise("string").alias("type"), "records"))
+
+
+def _object_records(bodies: DataFrame, body_col: str) -> tuple[DataFrame, DataFrame]:
+    """The parsed bodies, and every record in them that is a JSON object."""
     parsed = with_json_document(bodies.select(F.col(body_col).alias("_body")), "_body", "_doc", "_kind")
     items = (F.when(F.col("_kind") == "array", F.try_variant_get("_doc", "$", "array<variant>"))
              .when(F.col("_kind") == "object", F.array(F.col("_doc"))))
-    records = (parsed.select(F.explode_outer(items).alias("_rec"))
-               .where(F.col("_rec").isNotNull()))
+    return parsed, parsed.select(F.explode_outer(items).alias("_rec")).where(is_variant_object(F.col("_rec")))
+
+
+def json_infer_records(bodies: DataFrame, body_col: str = "body",
+                       schema: str | None = None) -> DataFrame:
+    """One row per record of every JSON document, typed by ``schema`` or by inference."""
+    parsed, records = _object_records(bodies, body_col)
     blank = F.trim(F.col("_body"), F.lit(" \t\n\r")) == ""
     corrupt = parsed.where(F.col("_doc").isNull() & F.col("_body").isNotNull() & ~blank) \
         .select(F.col("_body").alias("_corrupt_record"))

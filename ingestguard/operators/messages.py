@@ -8,12 +8,12 @@ or values hold; the summaries after it aggregate partially in each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestguard.functions.text import utc_hour, with_json_document
 from ingestguard.operators.ordinals import default_parallelism
-from ingestguard.sources.topics import distinct_messages
+from ingestguard.sources.topics import distinct_facts, distinct_messages
 
 # Offsets are grouped into blocks of this many for per-partition scans;
 # a block holds at most this many distinct offsets, so no window grows
@@ -35,13 +35,13 @@ def duplicate_keys(df: DataFrame, key_cols: list[str]) -> DataFrame:
 
 def topic_partition_offsets(messages: DataFrame) -> DataFrame:
     """Per topic partition: messages, offset range, missing offsets, null values and keys."""
-    m = distinct_messages(messages)
+    m = distinct_facts(messages, F.col("value").isNull().alias("no_value"), F.col("key").isNull().alias("no_key"))
     return (m.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"),
-                 F.sum(F.col("value").isNull().cast("bigint")).alias("null_values"),
-                 F.sum(F.col("key").isNull().cast("bigint")).alias("null_keys"))
+                 F.sum(F.col("no_value").cast("bigint")).alias("null_values"),
+                 F.sum(F.col("no_key").cast("bigint")).alias("null_keys"))
             .select("topic", "partition", "messages", "min_offset", "max_offset",
                     (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages"))
                     .alias("missing_offsets"),
@@ -58,7 +58,7 @@ def topic_offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFra
     Gaps inside a block come from a window over that block; gaps between
     blocks from a window over one summary row per block.
     """
-    offs = _blocked(distinct_messages(messages).select("topic", "partition", "offset"), block)
+    offs = _blocked(distinct_facts(messages), block)
     inner = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
     within = (offs.withColumn("_prev", F.lag("offset").over(inner))
               .where(F.col("offset") - F.col("_prev") > 1)
@@ -82,7 +82,7 @@ def out_of_order_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> Dat
     partition: a running maximum inside each offset block, combined with the
     running maximum over the blocks before it.
     """
-    m = _blocked(distinct_messages(messages).select("topic", "partition", "offset", "timestamp"),
+    m = _blocked(distinct_facts(messages, "timestamp"),
                  block)
     inner = (Window.partitionBy("topic", "partition", "_block").orderBy("offset")
              .rowsBetween(Window.unboundedPreceding, -1))
@@ -159,10 +159,9 @@ def top_message_keys(messages: DataFrame, k: int = 10, spread: int | None = None
     ``spread`` defaults to the session's parallelism (at least 64).
     """
     spread = spread or max(64, default_parallelism(messages))
-    m = distinct_messages(messages)
-    totals = m.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
-    counts = (m.where(F.col("key").isNotNull()).groupBy("topic", "key")
-              .agg(F.count(F.lit(1)).alias("messages")))
+    per_key = distinct_facts(messages, "key").groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_total"))
+    counts = per_key.where(F.col("key").isNotNull())
     order = [F.col("messages").desc(), F.col("key").asc()]
     sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("key"), F.lit(spread)))
     local = Window.partitionBy("topic", "_slice").orderBy(*order)
@@ -182,7 +181,7 @@ def key_partition_spread(messages: DataFrame) -> DataFrame:
     several breaks per-key ordering and compaction.  Keyless messages are
     left out; keys compare as bytes.
     """
-    per_partition = (distinct_messages(messages).where(F.col("key").isNotNull())
+    per_partition = (distinct_facts(messages, "key").where(F.col("key").isNotNull())
                      .groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("_n")))
     return (per_partition.groupBy("topic", "key")
             .agg(F.count(F.lit(1)).alias("partitions"), F.sum("_n").alias("messages"))
@@ -191,10 +190,12 @@ def key_partition_spread(messages: DataFrame) -> DataFrame:
 
 def topic_hourly_counts(messages: DataFrame) -> DataFrame:
     """Messages and value bytes per topic per UTC hour of message time."""
-    return hourly_counts(distinct_messages(messages))
+    return hourly_counts(distinct_facts(messages, "timestamp", F.octet_length("value").alias("size")), F.col("size"))
 
 
-def hourly_counts(distinct: DataFrame) -> DataFrame:
+def hourly_counts(distinct: DataFrame, size: Column | None = None) -> DataFrame:
+    """The counts of messages that are distinct already; ``size`` is the length of their values."""
+    size = F.octet_length("value") if size is None else size
     return (distinct.groupBy("topic", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes")))
+                 F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("bytes")))

@@ -74,12 +74,6 @@ def with_row_ordinal(df: DataFrame, name: str = "ordinal", first: int = 0) -> Da
     return numbered.drop(_ID, _PART)
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a frame of few, heavy rows (such as API bodies) over more tasks.
-
-    Only a frame with fewer partitions than the session's shuffle
-    parallelism is redistributed; a frame that is already spread is
-    returned as it is, so this never adds a shuffle to a large input.
-    """
-    n = partitions or default_parallelism(df)
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread few, heavy rows (such as API bodies) over the session's tasks by a unique key."""
+    return df.repartition(default_parallelism(df), key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestguard.sources.topics import distinct_messages
+from ingestguard.sources.topics import distinct_facts
 
 # Relative standard deviation of the distinct-count sketches: well inside a 5% error.
 DISTINCT_RSD = 0.01
@@ -26,10 +26,10 @@ def approx_distinct_row_keys(cells: DataFrame) -> DataFrame:
 
 def approx_distinct_message_values(messages: DataFrame) -> DataFrame:
     """Exact messages with a value and the estimated number of distinct values, per topic."""
-    m = distinct_messages(messages).where(F.col("value").isNotNull())
+    m = distinct_facts(messages.where(F.col("value").isNotNull()), F.xxhash64("value").alias("hash"))
     return m.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("value", DISTINCT_RSD).cast("double").alias("estimated_values"))
+        F.approx_count_distinct("hash", DISTINCT_RSD).cast("double").alias("estimated_values"))
 
 
 def approx_message_size_quantiles(messages: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def approx_message_size_quantiles(messages: DataFrame) -> DataFrame:
     Each quantile is a size that occurs in the topic, within a rank error of
     n / ``QUANTILE_ACCURACY``.
     """
-    m = distinct_messages(messages).where(F.col("value").isNotNull())
-    q = F.percentile_approx(F.octet_length("value"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    m = distinct_facts(messages.where(F.col("value").isNotNull()), F.octet_length("value").alias("size"))
+    q = F.percentile_approx(F.col("size"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (m.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
             .select("topic", "messages",
                     F.col("_q")[0].cast("bigint").alias("p50"),
@@ -57,7 +57,7 @@ def approx_top_message_keys(messages: DataFrame, min_share: float = 0.01,
     reported and none below half of it.  Null keys are left out of the
     sketch but count in the topic's total.
     """
-    m = distinct_messages(messages)
+    m = distinct_facts(messages, "key")
     k = max(int(2 / min_share), 1)
     sketch = F.call_function("approx_top_k", F.hex("key"), F.lit(k), F.lit(tracked))
     per_topic = m.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"), sketch.alias("_top"))

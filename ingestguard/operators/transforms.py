@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestguard.functions.text import java_string_hash, utf8_text
-from ingestguard.sources.topics import distinct_messages
+from ingestguard.sources.topics import distinct_facts, distinct_messages
 
 # Keep timestamps to the microsecond; Spark's default text stops at milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -70,12 +70,9 @@ def row_key_text(millis: Column, text: Column, *suffix: Column) -> Column:
 
 def message_row_key(messages: DataFrame) -> DataFrame:
     """The wide-column row key '<epoch millis>-<string hash>' of every message."""
-    decoded = distinct_messages(messages).select(
-        "topic", "partition", "offset", "timestamp", utf8_text("value").alias("message"))
-    return decoded.select(
-        "topic", "partition", "offset",
-        java_string_hash("message").alias("hash"),
-        row_key_text(message_millis("timestamp"), F.col("message")).alias("row_key"))
+    text = utf8_text("value")
+    return distinct_facts(messages, java_string_hash(text).alias("hash"),
+                          row_key_text(message_millis("timestamp"), text).alias("row_key"))
 
 
 def cells_from_messages(messages: DataFrame, family: str = "cf", qualifier: str = "column") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ingestguard.functions.text import utf8_text
 from ingestguard.operators.cells import current_cells, is_empty_value, table_cells
 from ingestguard.operators.transforms import filter_above_key
-from ingestguard.sources.topics import topic_scan
+from ingestguard.sources.topics import distinct_facts, topic_scan
 
 REPORT_COLUMNS = ["source_count", "target_count", "difference", "passed"]
 
@@ -25,9 +25,9 @@ class LoadCheckFailed(AssertionError):
 
 def assert_passed(report: DataFrame) -> DataFrame:
     """Raise ``LoadCheckFailed`` if any row of a report has ``passed`` false; return the report."""
-    failed = report.where(~F.col("passed")).limit(20).collect()
-    if failed:
-        raise LoadCheckFailed(f"check failed: {[r.asDict() for r in failed]}")
+    failed = report.where(~F.col("passed"))
+    if number := failed.count():
+        raise LoadCheckFailed(f"{number} rows of the report did not pass, such as {failed.first().asDict()}")
     return report
 
 
@@ -88,7 +88,7 @@ def filtered_count_sql(spark, table: str, key: str, threshold) -> DataFrame:
 def topic_store_count_check(messages: DataFrame, cells: DataFrame,
                             topic: str = "claims.ingest", table: str = "claims_ingest") -> DataFrame:
     """Does the ingest table hold one row per message of its topic with a value?"""
-    source = topic_scan(messages, topic).where(F.col("value").isNotNull())
+    source = distinct_facts(messages.where((F.col("topic") == topic) & F.col("value").isNotNull()))
     target = table_cells(cells, table).select("row_key").distinct()
     return count_report(source, target)
 
@@ -106,14 +106,11 @@ def wide_column_validate(cells: DataFrame, fail: bool = False) -> DataFrame:
     cur = current_cells(cells)
     rows = cur.groupBy("table_name", "row_key").agg(
         F.sum(is_empty_value(F.col("value")).cast("bigint")).alias("_empty"))
-    per_table = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"),
-                                               F.sum("_empty").alias("empty_cells"))
-    texts = (rows.select("table_name", utf8_text("row_key").alias("_text")).distinct()
-             .groupBy("table_name").agg(F.count(F.lit(1)).alias("_texts")))
-    report = (per_table.join(texts, "table_name")
-              .select("table_name", "row_count",
-                      (F.col("row_count") - F.col("_texts")).alias("duplicate_keys"),
-                      F.col("empty_cells").cast("bigint").alias("empty_cells"))
+    texts = rows.groupBy("table_name", utf8_text("row_key").alias("_text")).agg(
+        F.count(F.lit(1)).alias("_keys"), F.sum("_empty").alias("_empty"))
+    report = (texts.groupBy("table_name")
+              .agg(F.sum("_keys").alias("row_count"), F.sum(F.col("_keys") - 1).alias("duplicate_keys"),
+                   F.sum("_empty").alias("empty_cells"))
               .withColumn("passed", (F.col("duplicate_keys") == 0) & (F.col("empty_cells") == 0)))
     return _finish(report, fail)
 

@@ -73,28 +73,16 @@ def people_upsert_merge(source: DataFrame, warehouse: str, path: str) -> DataFra
     return table_overwrite(merged, warehouse, path)
 
 
-def wide_column_snapshot_export(cells: DataFrame, folder: str,
-                                snapshot: str | None = None) -> DataFrame:
+def wide_column_snapshot_export(cells: DataFrame, folder: str) -> DataFrame:
     """Export the current state of every wide-column table, one row per row key.
 
-    Each export is written under its own ``snapshot=<id>`` folder,
-    partitioned by ``table_name``; the newest snapshot replaces the earlier
-    ones for readers of ``read_snapshot_export``, and older snapshots stay
-    for their owner to expire.
+    The folder is partitioned by ``table_name``; an export into the same
+    folder replaces the earlier one.
     """
-    stamp = snapshot or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     rows = wide_column_scan(cells)
-    rows.write.mode("errorifexists").partitionBy("table_name") \
-        .parquet(f"{folder.rstrip('/')}/snapshot={stamp}")
-    return read_snapshot_export(cells.sparkSession, folder)
-
-
-def read_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot of an export folder: ``table_name, row_key, cells``."""
-    exported = spark.read.parquet(folder)
-    newest = exported.agg(F.max("snapshot")).first()[0]
-    return (exported.where(F.col("snapshot") == F.lit(newest))
-            .select("table_name", "row_key", "cells"))
+    rows.write.mode("overwrite").partitionBy("table_name").parquet(folder)
+    # With the schema given, a table named by digits keeps its name as text.
+    return cells.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def cell_table_compaction(cells: DataFrame, folder: str) -> DataFrame:
@@ -108,5 +96,5 @@ def cell_table_compaction(cells: DataFrame, folder: str) -> DataFrame:
     compacted = compact_cells(cells).withColumn(DAY, version_day(F.col("ts")))
     (compacted.hint("rebalance", "table_name", DAY)
      .write.mode("errorifexists").partitionBy("table_name", DAY).parquet(folder))
-    return (cells.sparkSession.read.parquet(folder)
+    return (cells.sparkSession.read.schema(compacted.schema).parquet(folder)
             .select("table_name", "row_key", "family", "qualifier", "ts", "seq", "value"))

@@ -29,7 +29,18 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 def register_external_table(spark: SparkSession, name: str, path: str,
                             fmt: str = "parquet") -> str:
-    """Name files that already exist as a catalog table; dropping it keeps the files."""
+    """Name files that already exist as a catalog table; dropping it keeps the files.
+
+    Naming them again picks up replaced files and, where columns changed,
+    the new columns.
+    """
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshByPath(path)
+        stored = spark.read.format(fmt).load(path)
+        if spark.table(name).dtypes == stored.dtypes:
+            spark.catalog.refreshTable(name)
+            return name
+        spark.sql(f"DROP TABLE {_quote(name)}")
     try:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION '{path}'")
     except AnalysisException as err:
@@ -55,8 +66,3 @@ def table_overwrite(df: DataFrame, name: str, path: str | None = None,
         writer = writer.option("path", path)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
-
-
-def table_append(df: DataFrame, name: str) -> None:
-    """Append rows to an existing catalog table."""
-    df.write.mode("append").insertInto(name)

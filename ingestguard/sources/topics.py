@@ -59,6 +59,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
+def distinct_facts(messages: DataFrame, *facts) -> DataFrame:
+    """One row per message identity with only ``facts`` about it, columns or expressions.
+
+    Values themselves are not shuffled where a flag, a length or a hash will do.
+    """
+    return messages.select(*MESSAGE_ID, *facts).distinct()
+
+
 def topic_scan(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
     """Every message of one topic from its earliest to its latest offset, once each.
 

@@ -33,13 +33,6 @@ def java_hash(s: str) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _no_constants(name):
     raise ValueError(name)
 
@@ -53,7 +46,7 @@ def strict_object(value: bytes | None):
     except UnicodeDecodeError:
         return "invalid_utf8", None
     try:
-        doc = json.loads(s, object_pairs_hook=_no_duplicates, parse_constant=_no_constants)
+        doc = json.loads(s, parse_constant=_no_constants)
     except ValueError:
         return "not_json", None
     if not isinstance(doc, dict):
@@ -78,7 +71,7 @@ def strict_json(s: str):
     import decimal
 
     try:
-        return True, json.loads(s, object_pairs_hook=_no_duplicates, parse_constant=_no_constants,
+        return True, json.loads(s, parse_constant=_no_constants,
                                 parse_float=decimal.Decimal)
     except ValueError:
         return False, None

@@ -7,7 +7,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ingestguard.functions.text import json_kind, strict_json, strip_null_members, with_json_document
+from ingestguard.functions.text import (accept_repeated_names, json_kind, strict_json, strip_null_members,
+                                        with_json_document)
 
 # Texts made up for the test; the second item says whether the text is exactly one JSON value.
 CASES = [
@@ -32,11 +33,12 @@ CASES = [
     ("{'a':1}", False),
     ('{"a":1,}', False),
     ("01", False),
-    ('{"a":1,"a":2}', False),
+    ('{"a":1,"a":2}', True),
 ]
 
 
 def test_exactly_one_value(spark):
+    accept_repeated_names(spark)
     df = spark.createDataFrame([(t, ok) for t, ok in CASES], "t string, ok boolean")
     got = df.select("t", "ok", strict_json(F.col("t")).isNotNull().alias("parsed")).collect()
     wrong = [(r.t, r.ok) for r in got if r.parsed != r.ok]

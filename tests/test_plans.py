@@ -73,4 +73,4 @@ def test_registry_names_every_job():
 
     jobs = all_jobs()
     assert "full_load_count_check" in jobs and "streaming_dedup_messages" in jobs
-    assert len(jobs) == 70
+    assert len(jobs) == 71

@@ -138,8 +138,8 @@ def test_overwrite_jobs_repeat(spark):
 
 def test_snapshot_export_replaces_earlier(spark, scratch):
     cells = spark.read.parquet(f"{tables('odd')}/claim_cells.parquet")
-    first = loads.wide_column_snapshot_export(cells, f"{scratch}/e", "20260101T000000000000Z").count()
-    second = loads.wide_column_snapshot_export(cells, f"{scratch}/e", "20260102T000000000000Z")
+    first = loads.wide_column_snapshot_export(cells, f"{scratch}/e").count()
+    second = loads.wide_column_snapshot_export(cells, f"{scratch}/e")
     assert second.count() == first
     assert second.groupBy("table_name", "row_key").count().where("count > 1").count() == 0
     per_table = {r.table_name: r["count"] for r in second.groupBy("table_name").count().collect()}
