@@ -6,6 +6,8 @@ loaded, registered in the catalog so that checks read it by name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from ingestguard.sources.topics import topic_publish as publish
 KEY = "people_id"
 # The key threshold of incremental loads.
 THRESHOLD = 14
+# The snapshots of the source table and the days they were taken, oldest first.
+SNAPSHOTS = {"people_previous": dt.date(2026, 6, 15), "people": dt.date(2026, 7, 1)}
 
 
 def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,11 +74,13 @@ def _staged_warehouse(spark: SparkSession, tables_dir: str, job: str) -> tuple[s
 def incremental_load_above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the ``people`` rows above the threshold that the warehouse still lacks.
 
-    Returns the appended rows, each with this run's ``load_id`` and date.
+    Returns the appended rows, each with this run's ``load_id`` and date.  The
+    count report above the threshold is stored beside the table.
     """
-    name, _ = _staged_warehouse(spark, tables_dir, "incremental_load_above_threshold")
-    appended, _report = loads.incremental_load_above_threshold(
+    name, path = _staged_warehouse(spark, tables_dir, "incremental_load_above_threshold")
+    appended, report = loads.incremental_load_above_threshold(
         _people(spark, tables_dir), name, KEY, THRESHOLD)
+    report.write.parquet(f"{path}_report")
     return appended
 
 
@@ -189,3 +195,24 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the JSON text of every ``people`` row to topic 'people.snapshot'."""
     values = encode_rows(_people(spark, tables_dir)).select("value")
     return publish(values, f"{job_dir(spark, 'topic_publish')}/messages", "people.snapshot")
+
+
+def people_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People inserted, updated and deleted since the earlier snapshot, written to a table."""
+    changes = ops.change_capture(table(spark, tables_dir, "people_previous"), _people(spark, tables_dir))
+    return overwrite(changes, new_table_name(spark, "people_changes"), f"{job_dir(spark, 'people_change_capture')}/table")
+
+
+def people_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dated history of every person, from the earlier snapshot and then the later one."""
+    name, folder = new_table_name(spark, "people_history"), job_dir(spark, "people_history_load")
+    for snapshot, day in SNAPSHOTS.items():
+        history = loads.people_history_load(table(spark, tables_dir, snapshot), day, name, f"{folder}/{day}")
+    return history
+
+
+def claims_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims with their person's details, and apart from them the claims whose person is missing."""
+    return loads.claims_warehouse_load(
+        table(spark, tables_dir, "claim_messages"), _warehouse(spark, tables_dir),
+        new_table_name(spark, "claims"), new_table_name(spark, "claims_waiting"), job_dir(spark, "claims_warehouse_load"))

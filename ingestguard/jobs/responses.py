@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestguard.jobs.common import job_dir, run_table, table, work_database
+from ingestguard.jobs.common import job_dir, new_table_name, run_table, table, work_database
 from ingestguard.operators import claims as ops
 from ingestguard.operators import json_records
 from ingestguard.operators.ordinals import spread
-from ingestguard.plans.ingest import IngestTargets
+from ingestguard.plans.ingest import IngestTargets, record_run
 from ingestguard.plans.ingest import api_claims_ingest as ingest
 from ingestguard.sources.http import http_fetch as fetch
 from ingestguard.sources.tables import table_path
@@ -27,13 +27,26 @@ def api_claims_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     The landed ``claim_messages`` is the topic's read-only archive; this
     run's messages are appended to a folder of its own on top of it.
     """
-    folder = job_dir(spark, "api_claims_ingest")
-    targets = IngestTargets(message_table=f"{folder}/messages", topic=TOPIC,
-                            cell_table=run_table("claims_ingest", folder),
-                            cell_path=f"{folder}/cells", database=work_database(spark),
-                            quarantine_path=f"{folder}/quarantine",
-                            archive=table_path(tables_dir, "claim_messages"))
-    return ingest(_responses(spark, tables_dir), targets)
+    return ingest(_responses(spark, tables_dir),
+                  ingest_targets(spark, tables_dir, job_dir(spark, "api_claims_ingest")))
+
+
+def ingest_stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored reports of two ingests of the same responses, the second on top of the first."""
+    folder = job_dir(spark, "ingest_stage_audit")
+    targets, history = ingest_targets(spark, tables_dir, folder), new_table_name(spark, "ingest_runs")
+    for _ in range(2):
+        runs = record_run(ingest(_responses(spark, tables_dir), targets), history, f"{folder}/runs")
+    return runs
+
+
+def ingest_targets(spark: SparkSession, tables_dir: str, folder: str) -> IngestTargets:
+    """New tables in ``folder`` for an ingest on top of the archived topic."""
+    return IngestTargets(message_table=f"{folder}/messages", topic=TOPIC,
+                         cell_table=run_table("claims_ingest", folder),
+                         cell_path=f"{folder}/cells", database=work_database(spark),
+                         quarantine_path=f"{folder}/quarantine",
+                         archive=table_path(tables_dir, "claim_messages"))
 
 
 def http_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestguard.jobs.common import job_dir, run_table, table, work_database
+from ingestguard.jobs.common import job_dir, new_table_name, run_table, table, work_database
 from ingestguard.operators import claims as claim_ops
 from ingestguard.operators import messages as ops
 from ingestguard.operators import sketches
@@ -13,6 +13,8 @@ from ingestguard.operators.transforms import (
     decode_messages as decode,
     message_row_key as row_keys,
 )
+from ingestguard.plans.loads import fold_sink
+from ingestguard.sources.catalog import table_overwrite
 from ingestguard.sources.topics import MESSAGE_ID
 from ingestguard.sources.topics import topic_scan as scan_topic
 from ingestguard.sources.wide_column import CELL_COLUMNS, ensure_wide_column_table
@@ -109,8 +111,8 @@ def duplicate_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_messages_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed claims from the 'claims.ingest' messages, written to a warehouse table."""
     path = f"{job_dir(spark, 'claim_messages_parsed')}/claims"
-    claim_ops.claim_messages_parsed(_messages(spark, tables_dir), TOPIC).write.parquet(path)
-    return spark.read.parquet(path)
+    return table_overwrite(claim_ops.claim_messages_parsed(_messages(spark, tables_dir), TOPIC),
+                           new_table_name(spark, "claim_messages"), path)
 
 
 def approx_distinct_message_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +128,14 @@ def approx_top_message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_message_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 value sizes per topic."""
     return sketches.approx_message_size_quantiles(_messages(spark, tables_dir))
+
+
+def topic_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group is behind in every partition of its topics."""
+    return ops.topic_consumer_lag(table(spark, tables_dir, "consumer_offsets"), _messages(spark, tables_dir))
+
+
+def streaming_sink_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the batches that the claim stream appended into a table of one row per claim."""
+    return fold_sink(table(spark, tables_dir, "claim_state_batches"), new_table_name(spark, "claim_states"),
+                     f"{job_dir(spark, 'streaming_sink_compaction')}/folded")

@@ -220,6 +220,31 @@ def latest_per_claim(claims: DataFrame) -> DataFrame:
                     "_l.offset", "messages"))
 
 
+def latest_claims(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
+    """The typed fields of each claim's latest message, chosen as in ``claim_latest_state``."""
+    claims = claim_messages_parsed(messages, topic).where(F.col("claim_id").isNotNull())
+    fields = [c for c in claims.columns if c != "claim_id"]
+    latest = F.max_by(F.struct(*fields), F.struct("timestamp", "partition", "offset"))
+    return claims.groupBy("claim_id").agg(latest.alias("_l")).select("claim_id", "_l.*")
+
+
+def compact_batches(batches: DataFrame) -> DataFrame:
+    """One row per claim from the appended batches of an upsert-style sink.
+
+    The latest message (timestamp, partition, offset, batch_id) gives the
+    state, so a late batch with an older state never wins.  Messages add up
+    over the batches; a batch that was replayed counts once.
+    """
+    state = F.struct("status", "policy_no", "timestamp", "partition", "offset")
+    place = F.struct("timestamp", "partition", "offset", "batch_id")
+    once = batches.groupBy("batch_id", "claim_id").agg(
+        F.max_by(state, place).alias("_s"), F.max("messages").alias("messages"))
+    latest = F.max_by("_s", F.struct("_s.timestamp", "_s.partition", "_s.offset", "batch_id"))
+    return (once.groupBy("claim_id")
+            .agg(latest.alias("_s"), F.sum("messages").alias("messages"), F.max("batch_id").alias("batch_id"))
+            .select("claim_id", "_s.*", "messages", "batch_id"))
+
+
 def api_topic_claim_reconciliation(api_records: DataFrame, topic_claims: DataFrame) -> DataFrame:
     """Claim ids present on exactly one side: 'api_only' or 'topic_only', with record counts."""
     a = (api_records.where(F.col("claim_id").isNotNull()).groupBy("claim_id")

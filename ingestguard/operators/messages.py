@@ -199,3 +199,31 @@ def hourly_counts(distinct: DataFrame, size: Column | None = None) -> DataFrame:
     return (distinct.groupBy("topic", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("bytes")))
+
+
+def topic_consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """How far each consumer group is behind in every partition of the topics it reads.
+
+    A group's latest commit counts, also after a rewind.  Each message is
+    counted under the greatest committed offset that it reaches, so messages
+    shrink to a few counts per partition before they meet the groups.
+    """
+    at = ["topic", "partition"]
+    latest = (commits.groupBy("consumer_group", *at)
+              .agg(F.max(F.struct("committed_at", "committed_offset")).alias("_c"))
+              .select("consumer_group", *at, "_c.committed_offset", "_c.committed_at"))
+    marks = latest.groupBy(*at).agg(F.collect_set("committed_offset").alias("_marks"))
+    reached = F.array_max(F.filter("_marks", lambda m: m <= F.col("offset")))
+    counts = (messages.select(*at, "offset").distinct().join(marks, at, "left")
+              .groupBy(*at, reached.alias("reached"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("_last"))
+              .groupBy(*at).agg(F.max("_last").alias("latest_offset"),
+                                F.collect_list(F.struct("reached", "n")).alias("_counts")))
+    places = marks.select(*at).unionByName(counts.select(*at)).distinct()
+    unread = F.filter("_counts", lambda c: F.col("committed_offset").isNull() | (c["reached"] >= F.col("committed_offset")))
+    return (latest.select("consumer_group", "topic").distinct().join(places, "topic")
+            .join(latest, ["consumer_group", *at], "left").join(counts, at, "left")
+            .select("consumer_group", *at, "committed_offset", "committed_at", "latest_offset",
+                    (F.col("latest_offset") + 1 - F.col("committed_offset")).alias("lag"),
+                    F.coalesce(F.aggregate(unread, F.lit(0).cast("bigint"), lambda s, c: s + c["n"]), F.lit(0))
+                    .alias("unread_messages")))

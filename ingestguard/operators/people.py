@@ -7,6 +7,7 @@ shuffle, so a key with many copies costs no more than one with a few.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -162,3 +163,51 @@ def load_lag(warehouse: DataFrame, key: str = "people_id", changed: str = "updat
                  F.sum(F.col(key).isNull().cast("bigint")).alias("null_keys"),
                  F.max(lag).alias("max_lag_days"),
                  F.sum((lag > late_days).cast("bigint")).alias("late_rows")))
+
+
+def change_capture(earlier: DataFrame, later: DataFrame, key: str = "people_id",
+                   columns: Sequence[str] = PEOPLE_COLUMNS) -> DataFrame:
+    """The rows inserted, updated and deleted between two snapshots, one per changed key.
+
+    Values are equal when both are null or both are identical.  A deleted
+    row keeps its last values; ``changed_columns`` is sorted, and empty for
+    inserts and deletes.
+    """
+    values = [c for c in columns if c != key]
+    both = (earlier.select(key, F.struct(*values).alias("_old"))
+            .join(later.select(key, F.struct(*values).alias("_new")), key, "full_outer"))
+    updated = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    differing = F.array_compact(F.array(*[
+        F.when(updated & ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in sorted(values)]))
+    change = (F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
+              .when(F.size("changed_columns") > 0, "update"))
+    return (both.withColumn("changed_columns", differing).withColumn("change", change)
+            .where(F.col("change").isNotNull())
+            .withColumn("_row", F.coalesce("_new", "_old"))
+            .select(key, "change", "changed_columns", *[f"_row.{c}" for c in values]))
+
+
+def next_history(history: DataFrame, snapshot: DataFrame, day: dt.date, key: str = "people_id",
+                 columns: Sequence[str] = PEOPLE_COLUMNS) -> DataFrame:
+    """A dated history after one more snapshot, taken on ``day``.
+
+    An open version whose row changed or is gone is closed on ``day``; a new
+    or changed row opens a version.  Closed versions pass through, and a
+    snapshot that brings no change leaves the history as it was.
+    """
+    values = [c for c in columns if c != key]
+    today, never = F.lit(day).cast("date"), F.lit(None).cast("date")
+    versions = history.where("is_current").select(key, F.struct(*values).alias("_old"), F.col("valid_from").alias("_from"))
+    both = versions.join(snapshot.select(key, F.struct(*values).alias("_new")), key, "full_outer")
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+
+    def version(row: str, start, end):
+        return F.when(F.col(row).isNotNull(), F.struct(
+            F.col(row).alias("row"), start.alias("valid_from"), end.alias("valid_to")))
+
+    changed = F.array_compact(F.array(
+        version("_old", F.col("_from"), F.when(~same, today)), F.when(~same, version("_new", today, never))))
+    opened = both.select(key, F.explode(changed).alias("_v")).select(
+        key, *[f"_v.row.{c}" for c in values], "_v.valid_from", "_v.valid_to",
+        F.col("_v.valid_to").isNull().alias("is_current"))
+    return opened.unionByName(history.where("NOT is_current"))

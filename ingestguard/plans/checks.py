@@ -115,7 +115,27 @@ def wide_column_validate(cells: DataFrame, fail: bool = False) -> DataFrame:
     return _finish(report, fail)
 
 
-__all__ = ["LoadCheckFailed", "assert_passed", "count_report", "full_load_count_check",
+def defect_report(differences: dict[tuple[str, str], DataFrame], listings: dict[tuple[str, str], DataFrame],
+                  tables: DataFrame) -> DataFrame:
+    """``check_name, subject, defects, passed`` of many checks, which are keyed by name and subject.
+
+    Count reports have the size of their difference as defects, listings of
+    faulty rows their number of rows, and each table of a
+    ``wide_column_validate`` report its repeated keys and empty cells.
+    """
+    def named(name: str, subject: str) -> list[Column]:
+        return [F.lit(name).alias("check_name"), F.lit(subject).alias("subject")]
+
+    report = tables.select(F.lit("wide_column_validate").alias("check_name"), F.col("table_name").alias("subject"),
+                           (F.col("duplicate_keys") + F.col("empty_cells")).alias("defects"))
+    for key, found in differences.items():
+        report = report.unionByName(found.select(*named(*key), F.abs("difference").alias("defects")))
+    for key, found in listings.items():
+        report = report.unionByName(found.agg(F.count(F.lit(1)).alias("defects")).select(*named(*key), "defects"))
+    return report.withColumn("passed", F.col("defects") == 0)
+
+
+__all__ = ["LoadCheckFailed", "defect_report", "assert_passed", "count_report", "full_load_count_check",
            "incremental_count_check", "row_count", "filtered_count", "filtered_count_sql",
            "topic_store_count_check", "unstored_messages", "wide_column_validate"]
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ingestguard.operators.cells import compact_cells, wide_column_scan
-from ingestguard.operators.people import upsert_merge
+from ingestguard.operators.claims import compact_batches, latest_claims
+from ingestguard.operators.people import PEOPLE_COLUMNS, current_rows, next_history, upsert_merge
 from ingestguard.operators.transforms import filter_above_key
 from ingestguard.plans.checks import incremental_count_check
-from ingestguard.sources.catalog import table_overwrite
+from ingestguard.sources.catalog import table_overwrite, table_replace
 
 
 def full_load_and_verify(source: DataFrame, table: str, path: str | None = None) -> DataFrame:
@@ -98,3 +99,61 @@ def cell_table_compaction(cells: DataFrame, folder: str) -> DataFrame:
      .write.mode("errorifexists").partitionBy("table_name", DAY).parquet(folder))
     return (cells.sparkSession.read.schema(compacted.schema).parquet(folder)
             .select("table_name", "row_key", "family", "qualifier", "ts", "seq", "value"))
+
+
+def people_history_load(snapshot: DataFrame, day: dt.date, history: str, path: str) -> DataFrame:
+    """Add the snapshot taken on ``day`` to the history table, which begins empty.
+
+    The new history is written to the new folder ``path``.  A snapshot older
+    than the latest change in the history is refused.
+    """
+    spark = snapshot.sparkSession
+    if spark.catalog.tableExists(history):
+        versions = spark.table(history)
+        last = versions.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+        if last is not None and day < last:
+            raise ValueError(f"the history already holds changes of {last}, after {day}")
+    else:
+        versions = spark.createDataFrame([], snapshot.select(
+            *PEOPLE_COLUMNS, F.lit(day).alias("valid_from"), F.lit(day).alias("valid_to"),
+            F.lit(True).alias("is_current")).schema)
+    return table_replace(next_history(versions, snapshot, day), history, path)
+
+
+def claims_warehouse_load(messages: DataFrame, people: DataFrame, loaded: str, waiting: str,
+                          path: str, topic: str = "claims.ingest") -> DataFrame:
+    """Each claim's latest state with its person's details, in two warehouse tables.
+
+    Claims whose person is in ``people`` go to table ``loaded``, the others to
+    ``waiting``.  Both are written anew under the new folder ``path``, so a
+    claim moves over once its person has come.  Returns the rows of both.
+    """
+    persons = current_rows(people).select(
+        "people_id", F.col("city").alias("person_city"), F.col("country_code").alias("person_country"),
+        F.lit(True).alias("_found"))
+    joined = (latest_claims(messages, topic).join(persons, "people_id", "left")
+              .select("claim_id", "people_id", "policy_no", "claim_date", "amount", "currency", "status",
+                      "person_city", "person_country", F.coalesce("_found", F.lit(False)).alias("person_loaded"))
+              .checkpoint())
+    return (table_replace(joined.where("person_loaded"), loaded, f"{path}/loaded")
+            .unionByName(table_replace(joined.where("NOT person_loaded"), waiting, f"{path}/waiting")))
+
+
+def fold_sink(batches: DataFrame, folded: str, path: str) -> DataFrame:
+    """Fold the batches of an upsert-style sink into table ``folded``, one row per claim.
+
+    The greatest batch_id in the table tells how far it has come: only later
+    batches are added, so a rerun counts nothing twice.  The sink itself is
+    left alone and may go on growing; ``sink_rows`` reads both together.
+    """
+    return table_replace(compact_batches(sink_rows(batches, folded)), folded, path)
+
+
+def sink_rows(batches: DataFrame, folded: str) -> DataFrame:
+    """The folded rows and those of all batches since."""
+    spark = batches.sparkSession
+    if not spark.catalog.tableExists(folded):
+        return batches
+    done = spark.table(folded)
+    last = done.agg(F.max("batch_id")).first()[0]
+    return done.unionByName(batches if last is None else batches.where(F.col("batch_id") > last))

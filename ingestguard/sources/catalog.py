@@ -66,3 +66,19 @@ def table_overwrite(df: DataFrame, name: str, path: str | None = None,
         writer = writer.option("path", path)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def table_replace(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, then point the table ``name`` at it.
+
+    ``df`` may read the table itself.  Readers see the old rows until the new
+    ones are complete, and the old files stay where they are.
+    """
+    spark = df.sparkSession
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
+    return spark.table(name)

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["people", "people_warehouse", "claim_responses", "claim_messages", "claim_cells"]
+TABLES = ["people", "people_warehouse", "claim_responses", "claim_messages", "claim_cells",
+          "claim_state_batches", "consumer_offsets"]
 
 
 def duck(folder: str):

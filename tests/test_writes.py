@@ -171,7 +171,8 @@ def test_ingest_from_urls(spark, scratch):
     targets = IngestTargets(message_table=f"{scratch}/m", topic="claims.ingest",
                             cell_table=_name("urls"), cell_path=f"{scratch}/c",
                             database="test_db", quarantine_path=f"{scratch}/q")
-    assert tuple(api_ingest_from_urls(urls, targets).first()) == (2, 2, 2, True)
+    assert tuple(api_ingest_from_urls(urls, targets, f"{scratch}/f").first()) == (3, 1, 1, 2, 2, 2, True)
+    assert [r.url for r in spark.read.parquet(f"{scratch}/f").collect()] == [f"file://{scratch}/gone.json"]
     assert spark.read.parquet(f"{scratch}/q").count() == 1
 
 
