@@ -2,9 +2,12 @@
 
 Counts per document (words, symbols, repeated lines, repeated phrases) come
 from SQL functions over its words.  Quantile sketches of the shares of
-symbols, repeated lines and word length are kept per language and source; a
-small source uses the merged sketch of its language, or of everything.  A
-document is dropped where it lies far outside its group.
+symbols, repeated lines and word length are kept per language and source.
+Their quartiles are drawn towards those of the language and of everything,
+the more so the smaller the source is.  A document is dropped where it lies
+far outside its group.  The distance is measured on the quieter side of the
+median, so a group's junk cannot widen it while most of its texts are sound.
+Where most texts have no symbols or repeated lines, the least distance decides.
 """
 
 from __future__ import annotations
@@ -23,12 +26,12 @@ SYMBOLS = "[#*$%&|<>]"
 PHRASE = 5
 #: Texts with fewer words fail, as do those with a larger percentage of repeated words.
 MIN_WORDS, MAX_REPEATED = 10, 20
-#: Documents that a group needs for limits of its own.
-OWN_LIMITS = 200
-#: Measures with the least distance between median and 90th percentile that limits assume.
-MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.05, "word_length": 0.5}
-#: The limits lie so many of these distances beyond the median.
-FAR = 6
+#: With so many documents a group counts as much as the larger group around it.
+EVEN = 50
+#: Measures with the least distance between median and limit.
+MEASURES = {"symbol_share": 0.12, "dup_line_share": 0.3, "word_length": 3.0}
+#: The limits lie so many times as far beyond the median as the nearer quartile.
+FAR = 12
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,18 +102,23 @@ def group_limits(documents: DataFrame) -> DataFrame:
             F.expr(f"kll_merge_agg_double({m})").alias(m) for m in MEASURES))
 
     by_lang = merged("lang").select(F.col("lang").alias("l"), F.struct("n", *MEASURES).alias("of_lang"))
-    overall = merged().select(F.lit(1).alias("one"), F.struct("n", *MEASURES).alias("of_all"))
-    chosen = (sketches.withColumn("one", F.lit(1))
-              .join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(overall, "one")
-              .select("lang", "source", F.when(F.col("n") >= OWN_LIMITS, F.struct("n", *MEASURES))
-                      .when(F.col("of_lang")["n"] >= OWN_LIMITS, F.col("of_lang")).otherwise(F.col("of_all")).alias("s")))
+    overall = merged().select(F.struct("n", *MEASURES).alias("of_all"))
+    grouped = (sketches.select("lang", "source", F.struct("n", *MEASURES).alias("own"))
+               .join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(overall))
+
+    def quantile(measure: str, rank: float) -> Column:
+        own, of_lang, of_all = (F.expr(f"kll_sketch_get_quantile_double({group}.{measure}, {rank}D)")
+                                for group in ("own", "of_lang", "of_all"))
+
+        def drawn(value: Column, n: Column, towards: Column) -> Column:
+            return (n * value + EVEN * towards) / (n + EVEN)
+        return drawn(own, F.col("own.n"), drawn(of_lang, F.col("of_lang.n"), of_all))
 
     def limit(measure: str, least: float) -> Column:
-        middle = F.expr(f"kll_sketch_get_quantile_double(s.{measure}, 0.5D)")
-        high = F.expr(f"kll_sketch_get_quantile_double(s.{measure}, 0.9D)")
-        return (middle + FAR * F.greatest(high - middle, F.lit(least))).alias(f"max_{measure}")
+        low, middle, high = (quantile(measure, rank) for rank in (0.25, 0.5, 0.75))
+        return (middle + F.greatest(FAR * F.least(middle - low, high - middle), F.lit(least))).alias(f"max_{measure}")
 
-    return chosen.select("lang", "source", *(limit(m, least) for m, least in MEASURES.items()))
+    return grouped.select("lang", "source", *(limit(m, least) for m, least in MEASURES.items()))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:

@@ -149,6 +149,18 @@ def test_quality_counts_equal_brute_force(spark, corpus):
         assert q.base_failed == (len(w) < 10 or 100 * len(covered) > 20 * len(w))
 
 
+def test_a_groups_junk_does_not_raise_its_limits(spark):
+    rng, rows = random.Random(6), []
+    for i in range(500):  # made up: a fifth of the texts is symbol junk, repeated lines or endless words
+        text = words(rng, 60)
+        junk = [text.replace(" ", "### "), f"{text}\n" + "x\n" * 40, text.replace(" ", "abcdefghijkl ")]
+        for j, source in enumerate(["symbols", "lines", "long"]):
+            rows.append((i, junk[j] if i % 5 == 0 else text, "en", source))
+        rows.append((i, " ".join(w + "#" * rng.randint(0, 2) for w in text.split()), "en", "code"))
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.quality.kept == (r.source == "code" or r.doc_id % 5 > 0) for r in found)
+
+
 def test_fingerprints_follow_edits(spark):
     text = "the cat sat on the mat and the dog ran to a tree with the bird of the house in summer rain"
     rows = spark.createDataFrame([(text, text), (text, text.replace("bird", "wolf")), (text, "das ist ein haus"),
