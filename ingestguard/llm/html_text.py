@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,13 @@ FURNITURE_NAMES = set("""ad ads adbox adsense advert adverts advertisement adver
     masthead menu modal nav navbar navigation newsletter notice notification pagination pager popup
     promo promotion related replies reply search share sharing sidebar signup skip social sponsor
     sponsored subscribe subscription toolbar widget""".split())
-#: Elements and names that hold the main text.
+#: Words that begin a layout's name: what follows (with-sidebar, no-ads) lies elsewhere on the page.
+LAYOUT = set("with without no has layout".split())
+#: Elements and names of furniture whose articles are comments, teasers or adverts.
+CLOSED = set("nav footer aside menu dialog".split())
+CLOSED_NAMES = set("""ad ads adbox adsense advert adverts advertisement advertising comment comments
+    commentlist respond disqus related replies reply promo promotion sponsor sponsored""".split())
+#: Elements that hold the main text.
 MAIN = {"article", "main"}
 #: Inside the main text, a header element belongs to the article.
 ARTICLE_PARTS = {"header"}
@@ -64,6 +71,14 @@ LABELLED = [
 ]
 
 
+def own_names(value: str) -> set[str]:
+    """The words by which a class, id or role names its element, without those about the layout."""
+    found = set()
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
+        found.update(takewhile(lambda word: word not in LAYOUT, re.split(r"[^a-z]+", name)))
+    return found
+
+
 def grow_tree(rows: np.ndarray, kept: np.ndarray) -> tuple | bool:
     """A decision tree: True or False at a leaf, else (column, bound, tree up to it, tree above)."""
     if kept.all() or not kept.any():
@@ -102,11 +117,12 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), self.part))
+            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), max(self.part, -1)))
         self.text, self.linked = [], 0
 
     @property
     def part(self) -> int:
+        """1 in main text, 0 in unnamed parts, -1 in furniture, -2 in furniture whose articles are no main text."""
         return self.stack[-1][1] if self.stack else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -122,14 +138,13 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         part, hidden = self.stack[-1][1:] if self.stack else (0, False)
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value
-                 for n in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())}
+        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in own_names(value)}
         if tag in MAIN:
-            part = part if part < 0 and tag == "article" else 1
+            part = part if part < -1 and tag == "article" else 1
         elif tag not in ("html", "body") and (
                 tag in FURNITURE and not (part > 0 and tag in ARTICLE_PARTS)
                 or names & FURNITURE_NAMES and not (part > 0 and names & FURNITURE_NAMES <= {"header"})):
-            part = -1
+            part = -2 if part < -1 or tag in CLOSED or names & CLOSED_NAMES else -1
         if tag in BLOCKS or tag in HIDDEN or part != self.part or names & FURNITURE_NAMES:
             if part != self.part:
                 self.end_block()

@@ -192,6 +192,13 @@ def test_page_text_leaves_out_furniture():
     assert html_text.main_text(None) == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["with-sidebar", "noSidebar", "has-comments wide", "sidebar-right", "page-with-ads"])
+def test_an_article_in_a_layout_wrapper_is_main_text(wrapper):
+    page = f"""<div class="{wrapper}"><article><h1>Title</h1><p>Some text.</article><div class="comments">
+        <article>Nice post</article></div><aside><article>Read this too</article></aside></div>"""  # made up for the test
+    assert html_text.main_text(page) == "Title\nSome text."
+
+
 def test_urls_follow_rules_then_reputation(spark):
     pages = [(i, f"http://bad.org/{i}") for i in range(60)] + [(100 + i, f"http://good{i % 5}.org/") for i in range(60)]
     pages += [(500, "HTTP://Sub.Example.com/en/x?q"), (501, None), (502, "no scheme"), (503, "x://a.net")]
