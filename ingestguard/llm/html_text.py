@@ -63,7 +63,25 @@ LABELLED = [
     (18, 0.0, 33, 0.0, 41, 0.0, 0, 1), (7, 0.0, 45, 0.0, 38, 0.0, 0, 1), (3, 0.0, 52, 0.0, 64, 0.0, 0, 1),
     (6, 0.0, 2, 1.0, 70, 0.0, 0, 1), (34, 0.2, 28, 0.0, 5, 1.0, 0, 1), (2, 0.0, 35, 0.0, 30, 0.0, 0, 1),
     (40, 0.0, 0, 0.0, 0, 0.0, 0, 1), (5, 0.0, 0, 0.0, 60, 0.0, 0, 1), (16, 0.0, 60, 0.0, 0, 0.0, 0, 1),
+    # paragraphs with many links in unnamed parts
+    (45, 0.4, 50, 0.1, 60, 0.2, 0, 1), (120, 0.5, 30, 0.0, 80, 0.3, 0, 1), (60, 0.65, 70, 0.4, 40, 0.5, 0, 1),
+    (35, 0.3, 2, 0.0, 4, 1.0, 0, 1), (28, 0.6, 3, 1.0, 35, 0.6, 0, 1), (12, 0.4, 50, 0.0, 40, 0.0, 0, 1),
+    (9, 0.35, 14, 0.0, 11, 0.2, 0, 1), (200, 0.7, 60, 0.6, 5, 1.0, 0, 1), (22, 0.5, 9, 0.0, 0, 0.0, 0, 1),
+    (45, 0.7, 60, 0.5, 40, 0.3, 0, 1), (30, 0.7, 20, 0.0, 25, 0.0, 0, 1),
+    # headings and lines of dialogue beside short paragraphs in unnamed parts
+    (2, 0.0, 12, 0.0, 9, 0.0, 0, 1), (4, 0.0, 7, 0.0, 8, 0.0, 0, 1), (3, 0.0, 30, 0.0, 12, 0.0, 0, 1),
+    (1, 0.0, 8, 0.0, 9, 0.0, 0, 1), (5, 0.0, 14, 0.0, 10, 0.0, 0, 1), (3, 0.0, 2, 1.0, 12, 0.0, 0, 1),
+    (2, 0.0, 0, 0.0, 9, 0.0, 0, 1), (70, 0.0, 90, 0.0, 3, 0.0, 0, 1), (14, 0.0, 40, 0.0, 2, 0.0, 0, 1),
+    (9, 0.0, 3, 1.0, 4, 0.0, 0, 1), (38, 0.0, 75, 0.0, 5, 1.0, 0, 1), (11, 0.0, 2, 0.0, 1, 0.0, 0, 1),
+    (8, 0.0, 66, 0.0, 2, 0.0, 0, 1), (26, 0.1, 5, 1.0, 2, 0.0, 0, 1), (7, 0.0, 1, 1.0, 1, 1.0, 0, 1),
+    (20, 0.0, 30, 0.0, 6, 0.0, 0, 1), (31, 0.0, 12, 0.0, 6, 1.0, 0, 1), (13, 0.0, 9, 0.0, 7, 0.0, 0, 1),
     # link lists and stray lines in unnamed parts
+    (60, 1.0, 2, 0.0, 3, 1.0, 0, 0), (150, 0.95, 70, 0.0, 4, 0.0, 0, 0), (25, 0.9, 3, 0.0, 30, 0.9, 0, 0),
+    (2, 0.0, 60, 0.0, 5, 1.0, 0, 0), (8, 0.75, 50, 0.0, 6, 0.8, 0, 0), (12, 1.0, 45, 0.0, 50, 0.0, 0, 0),
+    (1, 0.0, 1, 0.0, 1, 0.0, 0, 0), (1, 0.0, 2, 0.0, 0, 0.0, 0, 0), (1, 0.0, 40, 0.0, 2, 1.0, 0, 0),
+    (1, 0.0, 0, 0.0, 1, 1.0, 0, 0), (2, 0.0, 3, 0.0, 7, 1.0, 0, 0),
+    (1, 0.0, 30, 0.0, 9, 1.0, 0, 0), (2, 0.0, 3, 0.0, 12, 0.9, 0, 0), (3, 0.0, 50, 0.0, 20, 1.0, 0, 0),
+    (4, 0.0, 8, 1.0, 11, 1.0, 0, 0), (5, 0.0, 2, 0.0, 40, 0.95, 0, 0),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 50, 0.0, 0, 0), (4, 0.9, 60, 0.0, 3, 1.0, 0, 0),
     (9, 0.8, 8, 1.0, 9, 0.7, 0, 0), (2, 0.0, 1, 1.0, 2, 1.0, 0, 0), (4, 0.0, 2, 0.9, 3, 0.0, 0, 0),
     (3, 0.0, 3, 0.0, 2, 0.0, 0, 0), (20, 0.7, 12, 0.9, 6, 1.0, 0, 0), (6, 0.6, 70, 0.0, 0, 0.0, 0, 0),
@@ -171,6 +189,15 @@ class BlockParser(HTMLParser):
                 self.linked += len(data.split())
 
 
+def in_main_text(row: tuple) -> bool:
+    """What the tree says of a block's words and link density, those of both neighbours, and its part."""
+    node = block_tree()
+    while not isinstance(node, bool):
+        column, bound, low, high = node
+        node = low if row[column] <= bound else high
+    return node
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty if there is none."""
     parser = BlockParser()
@@ -179,15 +206,21 @@ def main_text(html: str | None) -> str:
     parser.end_block()
     blocks = parser.blocks
     shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _ in blocks), (0, 0.0)]
-    kept = []
-    for i, (text, _, _, part) in enumerate(blocks):
-        row, node = (*shape[i + 1], *shape[i], *shape[i + 2], part), block_tree()
-        while not isinstance(node, bool):
-            column, bound, low, high = node
-            node = low if row[column] <= bound else high
-        if node:
+    kept: list[str] = []
+    # Short lines in unnamed parts belong to the text that they lead to, or that they end before furniture.
+    short: list[str] = []
+    follows = False
+    for i, (text, words, linked, part) in enumerate(blocks):
+        main = in_main_text((*shape[i + 1], *shape[i], *shape[i + 2], part))
+        if not main and part == 0 and 2 * linked <= words:
+            short.append(text)
+            continue
+        if main and part == 0 or part < 0 and follows:
+            kept += short
+        if main:
             kept.append(text)
-    return "\n".join(kept)
+        short, follows = [], main and part == 0
+    return "\n".join(kept + short if follows else kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -199,6 +199,16 @@ def test_an_article_in_a_layout_wrapper_is_main_text(wrapper):
     assert html_text.main_text(page) == "Title\nSome text."
 
 
+def test_an_article_in_a_plain_div_is_whole():
+    linked = " ".join(f"word{i} <a href=x>link{i}</a>" for i in range(30))
+    lines = ["The Title", "By A Writer", "It was a cold day and the man stood at the old door.", "Who is there?", "Me.",
+             "Go away.", "He did not go away but waited.", linked, "Part Two", "A last long line of prose ends the tale.",
+             "The end."]  # made up for the test
+    page = f"""<div><a href=/>Home</a><p><a href=/n>All News</a></div><div id="content">{"".join(f"<p>{x}</p>" for x in lines)}
+        </div><footer>&copy; us</footer><div>More<p><a href=/a>Another tale that you may want to read</a></div>"""
+    assert html_text.main_text(page).split("\n") == [re.sub("<.*?>", "", x) for x in lines]
+
+
 def test_urls_follow_rules_then_reputation(spark):
     pages = [(i, f"http://bad.org/{i}") for i in range(60)] + [(100 + i, f"http://good{i % 5}.org/") for i in range(60)]
     pages += [(500, "HTTP://Sub.Example.com/en/x?q"), (501, None), (502, "no scheme"), (503, "x://a.net")]
