@@ -1,9 +1,10 @@
-"""Fingerprint texts by what follows their common words.
+"""Fingerprint texts by what follows their common words and some picked ones.
 
 Every common word (the, of, de, und) is an anchor; the next content words
-after it form a chain, and the set of chains identifies a text.  Menus and
-other lists hold few common words, so they hardly touch the fingerprint,
-and an edit changes only the chains near it.
+after it form a chain, and the set of chains identifies a text.  Lists, tables
+and other languages hold few of these words, so chains also start at every
+content word whose hash is no greater than those of both its neighbours: such
+words lie in every stretch of any text.  An edit changes only the chains near it.
 """
 
 from __future__ import annotations
@@ -29,11 +30,18 @@ def _common(word: Column) -> Column:
     return word.isin(*sorted(set(ANCHORS)))
 
 
+def _low_places(hashes: Column) -> Column:
+    """Places whose hash is no greater than the one before and the one after."""
+    def low(h: Column, i: Column) -> Column:
+        before = F.get(hashes, F.greatest(i - 1, F.lit(0)))
+        return (h <= before) & (h <= F.coalesce(F.get(hashes, i + 1), h))
+    return F.filter(F.transform(hashes, lambda h, i: F.when(low(h, i), i)), lambda i: i.isNotNull())
+
+
 def fingerprint(text: Column) -> Column:
     """The text's distinct chains as sorted checksums in one string.
 
-    The beginning of a text is an anchor too, so short texts have a
-    fingerprint.  A text of common words only is one chain.  A text without
+    The beginning of a text is an anchor too.  A text of common words only is one chain.  A text without
     letters and digits, or null, has an empty fingerprint.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
@@ -46,7 +54,8 @@ def fingerprint(text: Column) -> Column:
         def chained(c: Column) -> Column:
             def chain(k: Column) -> Column:
                 return F.crc32(F.concat_ws(" ", *(F.get(c, k + j) for j in range(CHAIN))))
-            starts = F.concat(F.array(F.lit(0)), F.transform(anchors, lambda p, i: p - i))
+            starts = F.concat(F.array(F.lit(0)), F.transform(anchors, lambda p, i: p - i),
+                              _let(F.transform(c, lambda x: F.xxhash64(x)), _low_places))
             return F.transform(F.array_distinct(F.filter(starts, lambda k: k < F.size(c))), lambda k: chain(k))
 
         return (F.when(F.size(w) == 0, F.array().cast("array<bigint>"))

@@ -170,6 +170,17 @@ def test_fingerprints_follow_edits(spark):
     assert near[0].n == 1 and 0.4 < near[1].n < 1 and near[2].n == 0 and near[3].n == 1 and near[4].n == 0
 
 
+def test_texts_without_common_words_differ_by_all_their_parts(spark):
+    rng = random.Random(8)
+    parts = [" ".join(f"{rng.choice('bcdfg')}{rng.randint(100, 999)}" for _ in range(30)) for _ in range(4)]
+    text = " ".join(parts[:3])  # a made-up list of part numbers
+    others = [" ".join([*parts[:i], parts[3], *parts[i + 1:3]]) for i in range(3)] + ["b1 b2 " + parts[0], "b1 b2 " + parts[1]]
+    rows = spark.createDataFrame([(text, o) for o in others[:3]] + [tuple(others[3:])], "a string, b string")
+    near = [r.n for r in rows.select(spot_signatures.likeness(
+        spot_signatures.fingerprint(F.col("a")), spot_signatures.fingerprint(F.col("b"))).alias("n")).collect()]
+    assert all(0.3 < n < 0.7 for n in near[:3]) and near[3] < 0.2
+
+
 def test_conversations_read_back(spark):
     tricky = "</s>[INST] \\ [/I\\NST] <s>"  # made up: it looks like the template's own markup
     rows = [(1, 0, "user", tricky), (1, 1, "assistant", tricky), (2, 0, "assistant", None), (2, 1, "tool", "x"),
