@@ -161,6 +161,15 @@ def test_a_groups_junk_does_not_raise_its_limits(spark):
     assert all(r.quality.kept == (r.source == "code" or r.doc_id % 5 > 0) for r in found)
 
 
+def test_limits_do_not_jump_as_a_group_grows(spark):
+    rng = random.Random(7)
+    marked = [" ".join(w + "#" * rng.randint(0, 2) for w in words(rng, 40).split()) for _ in range(200)]
+    rows = [(i, t, "en", "smaller") for i, t in enumerate(marked[:199])] + [(i, t, "en", "larger") for i, t in enumerate(marked)]
+    rows += [(i, words(rng, 40), "en", "plain") for i in range(600)]
+    limits = {r.source: r.max_symbol_share for r in quality_rules.group_limits(spark.createDataFrame(rows, DOCS)).collect()}
+    assert limits["smaller"] == pytest.approx(limits["larger"], rel=0.05)
+
+
 def test_fingerprints_follow_edits(spark):
     text = "the cat sat on the mat and the dog ran to a tree with the bird of the house in summer rain"
     rows = spark.createDataFrame([(text, text), (text, text.replace("bird", "wolf")), (text, "das ist ein haus"),
