@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestguard.jobs.common import table
-from ingestguard.llm import (bit_packed_ids, byte_bpe, host_reputation, html_text, near_duplicates, packing,
-                             quality_rules, toxicity)
+from ingestguard.llm import (bit_packed_ids, byte_bpe, decontamination, host_reputation, html_text, near_duplicates,
+                             packing, quality_rules, token_alignment, toxicity)
 from ingestguard.workspace import run_dir
 
 #: URL rules that hold whatever a host's reputation is.
@@ -79,3 +79,19 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     return html_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align every document's tokens in two vocabularies and say how typical its pairs of tokens are."""
+    return token_alignment.alignment_summary(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                             tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find documents that hold passages of benchmark items, and which items."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    overlap, n_hit = F.col("overlap"), decontamination.hit_words(F.col("overlap"))
+    return decontamination.find_overlaps(documents, table(spark, tables_dir, "benchmark")).select(
+        "doc_id", overlap["n_words"].alias("n_words"), n_hit.alias("n_hit"),
+        F.size(overlap["items"]).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(overlap["items"], ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

@@ -59,6 +59,13 @@ class PieceEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.sizes = np.zeros(0, np.int32)
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Bytes at which a piece may begin."""
+        cut = np.zeros(len(data), bool)
+        cut[:-1] = (data[:-1] == 32) & WORD_LEADS[data[1:]]
+        cut[1:] |= LETTERS[data[:-1]] & MARKS[data[1:]]
+        return cut
+
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
         ids, sizes = [], []
         words = [p.decode() for p in pieces]
@@ -85,9 +92,7 @@ class PieceEncoder:
         data, ends = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), ends
-        cut = np.zeros(len(data), bool)
-        cut[:-1] = (data[:-1] == 32) & WORD_LEADS[data[1:]]
-        cut[1:] |= LETTERS[data[:-1]] & MARKS[data[1:]]
+        cut = self._cuts(data)
         cut[ends[:-1][ends[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         pieces = pa.LargeBinaryArray.from_buffers(
