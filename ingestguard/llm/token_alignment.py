@@ -23,7 +23,11 @@ from tokenizers import Tokenizer
 
 from ingestguard.llm.byte_bpe import LEAF_CHARS, encode_unsplit, id_bytes
 from ingestguard.llm.components import stored
-from ingestguard.llm.token_ids import PieceEncoder, slices, text_bytes
+from ingestguard.llm.token_ids import PieceEncoder, cut, slices, text_bytes
+
+#: Text bytes aligned and tokens summarized at once, and the pieces that each encoder remembers.
+#: A worker holds two encoders, so these are less than for one.
+SLICE_BYTES, SLICE_TOKENS, REMEMBERED = 1 << 19, 1 << 17, 120_000
 
 ALIGNMENT = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -36,7 +40,7 @@ class SentenceEncoder(PieceEncoder):
     """
 
     def __init__(self, model: SentencePieceProcessor):
-        super().__init__(None)
+        super().__init__(None, remembered=REMEMBERED)
         self.model = model
         self.space = model.piece_to_id("▁")
 
@@ -59,7 +63,7 @@ def _vocabularies(bytes_path: str, pieces_path: str) -> tuple[PieceEncoder, pa.A
     model = SentencePieceProcessor(model_file=pieces_path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     table = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-    return (PieceEncoder(tokenizer, LEAF_CHARS, encode_unsplit), id_bytes(tokenizer),
+    return (PieceEncoder(tokenizer, LEAF_CHARS, encode_unsplit, REMEMBERED), id_bytes(tokenizer),
             SentenceEncoder(model), pa.array(table, pa.binary()))
 
 
@@ -119,7 +123,7 @@ def align(documents: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_a, bytes_a, encode_b, bytes_b = _vocabularies(bytes_path, pieces_path)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             texts = batch["text"].cast(pa.large_string())
             empty, space = (pa.scalar(t, pa.large_string()) for t in ("", " "))
             texts = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(space, texts, empty))
@@ -156,6 +160,11 @@ def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
     return lists.values.to_numpy()[ends[0]:ends[-1]], ends - ends[0]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from cut(batch, _flat(batch, "a_ids")[1], SLICE_TOKENS)
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The pair of ids that ends each group, as A's id << 32 | B's id."""
     a, b = (_flat(batch, ids)[0][np.cumsum(_flat(batch, sizes)[0], dtype=np.int64) - 1].astype(np.int64)
@@ -167,7 +176,7 @@ def link_counts(alignment: DataFrame) -> DataFrame:
     """a_id, b_id, n: how often tokens with these ids end together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             own, n = np.unique(_links(batch), return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, own]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
@@ -222,7 +231,7 @@ def summarize(alignment: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, is_best = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             place = np.searchsorted(pairs, _links(batch))
             groups = _flat(batch, "a_sizes")[1]
             sums, bests = (np.append(0, np.cumsum(v[place], dtype=np.int64))[groups] for v in (counts, is_best))

@@ -39,20 +39,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text at most."""
     for batch in batches:
-        ends = text_bytes(batch[column])[1]
-        first = 0
-        while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + max_bytes, "right")) - 1)
-            yield batch.slice(first, last - first)
-            first = last
+        yield from cut(batch, text_bytes(batch[column])[1], max_bytes)
+
+
+def cut(batch: pa.RecordBatch, ends: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size`` at most, or single rows; ``ends`` adds up the rows' sizes from 0."""
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
 
 
 class PieceEncoder:
     """Encodes batches of texts; equal to encoding each text with the library itself."""
 
     def __init__(self, tokenizer: Tokenizer, long_piece: int = 0,
-                 encode_long: Callable[[Tokenizer, str], np.ndarray] | None = None):
+                 encode_long: Callable[[Tokenizer, str], np.ndarray] | None = None, remembered: int = REMEMBERED):
         """``encode_long`` encodes pieces of ``long_piece`` bytes or more."""
+        self.remembered = remembered
         self.tokenizer = tokenizer
         self.long_piece, self.encode_long = long_piece, encode_long
         self.known: dict[bytes, int] = {}
@@ -107,7 +112,7 @@ class PieceEncoder:
             new_ids, new_sizes = self._encode_pieces(new_pieces)
             slot[new] = len(sizes) + np.arange(len(new))
             ids, sizes = np.concatenate([ids, *new_ids]), np.concatenate([sizes, new_sizes])
-            if len(sizes) <= REMEMBERED:
+            if len(sizes) <= self.remembered:
                 self.known.update(zip(new_pieces, slot[new].tolist()))
                 self.ids, self.sizes = ids, sizes
         first = np.cumsum(sizes, dtype=np.int64) - sizes
