@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ingestguard.jobs.common import table
 from ingestguard.llm import near_duplicates, packing, quality_rules, toxicity
+from ingestguard.llm.components import stored
 from ingestguard.llm.jobs import TOXIC_SCORE, tokenizer_file
 from ingestguard.workspace import run_dir
 
@@ -29,9 +30,11 @@ def of_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies, and all rows without a doc_id."""
-    dropped = near_duplicates.near_duplicates(documents).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """Keep one row of every group of near copies, also where rows repeat or have no doc_id."""
+    keyed = stored(documents.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(dropped, "_row", "left_anti").select(*documents.columns)
 
 
 def packed(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
