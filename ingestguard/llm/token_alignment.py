@@ -23,11 +23,11 @@ from tokenizers import Tokenizer
 
 from ingestguard.llm.byte_bpe import LEAF_CHARS, encode_unsplit, id_bytes
 from ingestguard.llm.components import stored
-from ingestguard.llm.token_ids import PieceEncoder, cut, slices, text_bytes
+from ingestguard.llm.token_ids import PieceEncoder, slices, text_bytes
 
-#: Text bytes aligned and tokens summarized at once, and the pieces that each encoder remembers.
+#: Text bytes aligned at once, and the pieces that each encoder remembers.
 #: A worker holds two encoders, so these are less than for one.
-SLICE_BYTES, SLICE_TOKENS, REMEMBERED = 1 << 19, 1 << 17, 120_000
+SLICE_BYTES, REMEMBERED = 1 << 19, 200_000
 
 ALIGNMENT = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -112,6 +112,37 @@ def _offsets(ends: np.ndarray) -> pa.Array:
     return pa.array(ends, pa.int32())
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], bytes_path: str, pieces_path: str) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and text as batches of the columns in ALIGNMENT."""
+    encode_a, bytes_a, encode_b, bytes_b = _vocabularies(bytes_path, pieces_path)
+    for batch in slices(batches, max_bytes=SLICE_BYTES):
+        texts = batch["text"].cast(pa.large_string())
+        empty, space = (pa.scalar(t, pa.large_string()) for t in ("", " "))
+        texts = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(space, texts, empty))
+        (ids_a, at_a), (ids_b, at_b) = encode_a.encode(texts), encode_b.encode(texts)
+        size_a, size_b = (pc.binary_length(table).to_numpy()[ids] for table, ids in ((bytes_a, ids_a), (bytes_b, ids_b)))
+        data, ends = text_bytes(texts)
+        whole = np.ones(len(batch), bool)
+        for table, ids, sizes, at in ((bytes_a, ids_a, size_a, at_a), (bytes_b, ids_b, size_b, at_b)):
+            own = np.frombuffer(table.take(pa.array(ids)).buffers()[2] or b"", np.uint8)[:sizes.sum()]
+            if not np.array_equal(own, data):
+                cuts = np.append(0, np.cumsum(sizes))[at]
+                whole &= [np.array_equal(own[c:d], data[e:f]) for c, d, e, f in zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])]
+        if not whole.all():
+            keep_a, keep_b = np.repeat(whole, np.diff(at_a)), np.repeat(whole, np.diff(at_b))
+            ids_a, size_a, ids_b, size_b = ids_a[keep_a], size_a[keep_a], ids_b[keep_b], size_b[keep_b]
+            at_a, at_b = (np.append(0, np.cumsum(np.diff(at) * whole)) for at in (at_a, at_b))
+        last_a, last_b = common_ends(np.cumsum(size_a), np.cumsum(size_b))
+        groups = np.searchsorted(last_a, at_a)
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"],
+            pa.ListArray.from_arrays(_offsets(at_a), pa.array(ids_a.astype(np.int32))),
+            pa.ListArray.from_arrays(_offsets(at_b), pa.array(ids_b.astype(np.int32))),
+            pa.ListArray.from_arrays(_offsets(groups), pa.array(np.diff(last_a, prepend=-1).astype(np.int32))),
+            pa.ListArray.from_arrays(_offsets(groups), pa.array(np.diff(last_b, prepend=-1).astype(np.int32))),
+        ], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+
+
 def align(documents: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
     """doc_id, a_ids, b_ids and, for each group of tokens in order, how many ids of each it has.
 
@@ -121,36 +152,7 @@ def align(documents: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
     or that either vocabulary cannot give back byte for byte, has no tokens.
     Repeated rows and rows without a doc_id give a row each.
     """
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, bytes_a, encode_b, bytes_b = _vocabularies(bytes_path, pieces_path)
-        for batch in slices(batches, max_bytes=SLICE_BYTES):
-            texts = batch["text"].cast(pa.large_string())
-            empty, space = (pa.scalar(t, pa.large_string()) for t in ("", " "))
-            texts = pc.if_else(pc.equal(texts, empty), empty, pc.binary_join_element_wise(space, texts, empty))
-            (ids_a, at_a), (ids_b, at_b) = encode_a.encode(texts), encode_b.encode(texts)
-            size_a, size_b = (pc.binary_length(table).to_numpy()[ids] for table, ids in ((bytes_a, ids_a), (bytes_b, ids_b)))
-            data, ends = text_bytes(texts)
-            whole = np.ones(len(batch), bool)
-            for table, ids, sizes, at in ((bytes_a, ids_a, size_a, at_a), (bytes_b, ids_b, size_b, at_b)):
-                own = np.frombuffer(table.take(pa.array(ids)).buffers()[2] or b"", np.uint8)[:sizes.sum()]
-                if not np.array_equal(own, data):
-                    cuts = np.append(0, np.cumsum(sizes))[at]
-                    whole &= [np.array_equal(own[c:d], data[e:f]) for c, d, e, f in zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])]
-            if not whole.all():
-                keep_a, keep_b = np.repeat(whole, np.diff(at_a)), np.repeat(whole, np.diff(at_b))
-                ids_a, size_a, ids_b, size_b = ids_a[keep_a], size_a[keep_a], ids_b[keep_b], size_b[keep_b]
-                at_a, at_b = (np.append(0, np.cumsum(np.diff(at) * whole)) for at in (at_a, at_b))
-            last_a, last_b = common_ends(np.cumsum(size_a), np.cumsum(size_b))
-            groups = np.searchsorted(last_a, at_a)
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"],
-                pa.ListArray.from_arrays(_offsets(at_a), pa.array(ids_a.astype(np.int32))),
-                pa.ListArray.from_arrays(_offsets(at_b), pa.array(ids_b.astype(np.int32))),
-                pa.ListArray.from_arrays(_offsets(groups), pa.array(np.diff(last_a, prepend=-1).astype(np.int32))),
-                pa.ListArray.from_arrays(_offsets(groups), pa.array(np.diff(last_b, prepend=-1).astype(np.int32))),
-            ], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
-
-    return documents.select("doc_id", "text").mapInArrow(find, ALIGNMENT)
+    return documents.select("doc_id", "text").mapInArrow(lambda b: _aligned(b, bytes_path, pieces_path), ALIGNMENT)
 
 
 def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -160,11 +162,6 @@ def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
     return lists.values.to_numpy()[ends[0]:ends[-1]], ends - ends[0]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from cut(batch, _flat(batch, "a_ids")[1], SLICE_TOKENS)
-
-
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The pair of ids that ends each group, as A's id << 32 | B's id."""
     a, b = (_flat(batch, ids)[0][np.cumsum(_flat(batch, sizes)[0], dtype=np.int64) - 1].astype(np.int64)
@@ -172,21 +169,6 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
     return a << 32 | b
 
 
-def link_counts(alignment: DataFrame) -> DataFrame:
-    """a_id, b_id, n: how often tokens with these ids end together."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in _slices(batches):
-            own, n = np.unique(_links(batch), return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, own]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)],
-                                         ["a_id", "b_id", "n"])
-
-    return (alignment.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "a_id bigint, b_id bigint, n bigint")
-            .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")))
-
-
 def _written(ids: np.ndarray, last: np.ndarray, inner: str, outer: str) -> np.ndarray:
     """Decimal ids, each followed by ``inner``, or by ``outer`` at the end of a group."""
     distinct, place = np.unique(ids, return_inverse=True)
@@ -209,45 +191,50 @@ def _group_texts(batch: pa.RecordBatch) -> list[str]:
     return ["".join(joined[i:j].tolist())[:-1] for i, j in zip(ends[:-1], ends[1:])]
 
 
-def summarize(alignment: DataFrame) -> DataFrame:
+def alignment_summary(documents: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
     """Per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256.
 
-    A link is a pair of tokens that end together; its count is how often its
-    pair of ids is linked in the whole ``alignment`` (a stored table, read
-    twice).  n_best counts the links whose pair is the most frequent of its B id.
-    groups_sha256 is the digest of all groups (``a1,a2|b1;a3|b2,b3``), or ''
-    for a document without tokens.
+    Texts are aligned as by ``align``.  A link is a pair of tokens that end
+    together; its count is how often its pair of ids is linked in all
+    documents.  n_best counts the links whose pair is the most frequent of its
+    B id.  groups_sha256 is the digest of all groups (``a1,a2|b1;a3|b2,b3``),
+    or '' for a document without tokens.
 
     The counts are broadcast.  Of two tokens that end together the shorter is
     the end of the longer, so there are never more pairs than the bytes of
     both vocabularies.
     """
-    table = link_counts(alignment).toArrow()
-    a, b, n = (table[c].to_numpy().astype(np.int64) for c in ("a_id", "b_id", "n"))
-    order = np.argsort(a << 32 | b)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _aligned(batches, bytes_path, pieces_path):
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], *(pa.array(np.diff(_flat(batch, ids)[1]), pa.int64()) for ids in ("a_ids", "b_ids")),
+                pa.array([t and hashlib.sha256(t.encode()).hexdigest() for t in _group_texts(batch)], pa.string()),
+                pa.ListArray.from_arrays(_offsets(_flat(batch, "a_sizes")[1]), pa.array(_links(batch))),
+            ], ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
+
+    linked = stored(documents.select("doc_id", "text").mapInArrow(
+        link, "doc_id bigint, n_a bigint, n_b bigint, groups_sha256 string, links array<bigint>"))
+    counted = linked.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    pairs, n = (counted[c].to_numpy().astype(np.int64) for c in ("pair", "n"))
+    order = np.argsort(pairs)
+    pairs, n = pairs[order], n[order]
+    b = pairs & 0xFFFFFFFF
     best = np.zeros(int(b.max(initial=0)) + 1, np.int64)
     np.maximum.at(best, b, n)
-    shared = alignment.sparkSession.sparkContext.broadcast(((a << 32 | b)[order], n[order], (n == best[b])[order]))
+    shared = documents.sparkSession.sparkContext.broadcast((pairs, n, n == best[b]))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, is_best = shared.value
-        for batch in _slices(batches):
-            place = np.searchsorted(pairs, _links(batch))
-            groups = _flat(batch, "a_sizes")[1]
-            sums, bests = (np.append(0, np.cumsum(v[place], dtype=np.int64))[groups] for v in (counts, is_best))
-            n_groups = pa.array(np.diff(groups), pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.diff(_flat(batch, "a_ids")[1]), pa.int64()),
-                pa.array(np.diff(_flat(batch, "b_ids")[1]), pa.int64()), n_groups, n_groups,
-                pa.array(np.diff(bests)), pa.array(np.diff(sums)),
-                pa.array([t and hashlib.sha256(t.encode()).hexdigest() for t in _group_texts(batch)], pa.string()),
-            ], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return alignment.mapInArrow(
-        digest, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
+        for batch in batches:
+            links, ends = _flat(batch, "links")
+            place = np.searchsorted(pairs, links)
+            sums, bests = (np.append(0, np.cumsum(v[place], dtype=np.int64))[ends] for v in (counts, is_best))
+            n_links = pa.array(np.diff(ends), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in ("doc_id", "n_a", "n_b")), n_links, n_links, pa.array(np.diff(bests)),
+                 pa.array(np.diff(sums)), batch["groups_sha256"]],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    return linked.mapInArrow(
+        weigh, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
         "groups_sha256 string")
-
-
-def alignment_summary(documents: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
-    """Align all documents, store the groups, and summarize them."""
-    return summarize(stored(align(documents, bytes_path, pieces_path)))

@@ -39,16 +39,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text at most."""
     for batch in batches:
-        yield from cut(batch, text_bytes(batch[column])[1], max_bytes)
-
-
-def cut(batch: pa.RecordBatch, ends: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``size`` at most, or single rows; ``ends`` adds up the rows' sizes from 0."""
-    first = 0
-    while first < batch.num_rows:
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
-        yield batch.slice(first, last - first)
-        first = last
+        ends = text_bytes(batch[column])[1]
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + max_bytes, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
 
 
 class PieceEncoder:
