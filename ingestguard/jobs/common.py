@@ -6,10 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ingestguard.plans.ingest import IngestTargets
 from ingestguard.sources.catalog import ensure_database, landing_database, register_external_table
 from ingestguard.sources.tables import read_table, table_path
 from ingestguard.workspace import run_dir, shared_dir
 
+CLAIMS_TOPIC = "claims.ingest"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table; also makes sure that the session has a folder for checkpoints."""
@@ -48,3 +51,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def run_table(stem: str, folder: str) -> str:
     """A wide-column table name for one run, from the run's folder."""
     return f"{stem}_{folder.rsplit('/', 1)[-1][:12]}"
+
+
+def ingest_targets(spark: SparkSession, tables_dir: str, folder: str) -> IngestTargets:
+    """New tables in ``folder`` for an ingest on top of the archived topic."""
+    return IngestTargets(message_table=f"{folder}/messages", topic=CLAIMS_TOPIC,
+                         cell_table=run_table("claims_ingest", folder),
+                         cell_path=f"{folder}/cells", database=work_database(spark),
+                         quarantine_path=f"{folder}/quarantine",
+                         archive=table_path(tables_dir, "claim_messages"))

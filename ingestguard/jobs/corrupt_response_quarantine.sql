@@ -21,6 +21,7 @@ k AS (
 SELECT response_id, url, http_status,
        CASE WHEN body IS NULL THEN 'null_body'
             WHEN trim(body, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'empty'
-            ELSE 'not_json' END AS reason
+            WHEN doc IS NULL THEN 'not_json'
+            ELSE 'no_records' END AS reason
 FROM k
 WHERE body IS NULL OR (n_records = 0 AND NOT empty_array)

@@ -23,6 +23,8 @@ from ingestguard.operators.transforms import (
 from ingestguard.plans import checks, loads
 from ingestguard.sources.catalog import catalog_table_scan as scan_catalog
 from ingestguard.sources.catalog import table_overwrite as overwrite
+from ingestguard.sources.catalog import table_replace
+from ingestguard.sources.jdbc import balanced_ranges, range_rows
 from ingestguard.sources.topics import topic_publish as publish
 
 KEY = "people_id"
@@ -216,3 +218,33 @@ def claims_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.claims_warehouse_load(
         table(spark, tables_dir, "claim_messages"), _warehouse(spark, tables_dir),
         new_table_name(spark, "claims"), new_table_name(spark, "claims_waiting"), job_dir(spark, "claims_warehouse_load"))
+
+
+def jdbc_balanced_ranges(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
+    """Key ranges of near-equal row counts for a parallel read of the warehouse copy, each with its rows."""
+    warehouse = _warehouse(spark, tables_dir)
+    return range_rows(warehouse, balanced_ranges(warehouse.select(KEY), KEY, ranges))
+
+
+def people_watermark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse after loading the earlier snapshot and then only what changed since."""
+    name, folder = new_table_name(spark, "people_loaded"), job_dir(spark, "people_watermark_load")
+    for snapshot in SNAPSHOTS:
+        loaded = loads.watermark_load(table(spark, tables_dir, snapshot), name, f"{name}_marks", f"{folder}/{snapshot}")
+    return loaded
+
+
+def warehouse_safe_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer the warehouse copy and then the source as the new content of a live table; wrong counts are refused."""
+    name, folder = new_table_name(spark, "people_live"), job_dir(spark, "warehouse_safe_publish")
+    table_replace(table(spark, tables_dir, "people_previous"), name, f"{folder}/0")
+    people = _people(spark, tables_dir)
+    copies = [_warehouse(spark, tables_dir).drop("load_id", "load_date"), people]
+    reports = [loads.publish_checked(copy, people, name, f"{folder}/{i}").select(F.lit(i).alias("release"), "*")
+               for i, copy in enumerate(copies, 1)]
+    return reports[0].unionByName(reports[1])
+
+
+def people_range_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People missing, extra, repeated or changed in the warehouse copy, found through checksums of key ranges."""
+    return ops.range_differences(_people(spark, tables_dir), _warehouse(spark, tables_dir), KEY)

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestguard.jobs.common import job_dir, new_table_name, run_table, table, work_database
+from ingestguard.jobs.common import CLAIMS_TOPIC, ingest_targets, job_dir, new_table_name, table
 from ingestguard.operators import claims as ops
 from ingestguard.operators import json_records
 from ingestguard.operators.ordinals import spread
-from ingestguard.plans.ingest import IngestTargets, record_run
+from ingestguard.plans.ingest import record_run
 from ingestguard.plans.ingest import api_claims_ingest as ingest
 from ingestguard.sources.http import http_fetch as fetch
-from ingestguard.sources.tables import table_path
-
-TOPIC = "claims.ingest"
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,15 +37,6 @@ def ingest_stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs
 
 
-def ingest_targets(spark: SparkSession, tables_dir: str, folder: str) -> IngestTargets:
-    """New tables in ``folder`` for an ingest on top of the archived topic."""
-    return IngestTargets(message_table=f"{folder}/messages", topic=TOPIC,
-                         cell_table=run_table("claims_ingest", folder),
-                         cell_path=f"{folder}/cells", database=work_database(spark),
-                         quarantine_path=f"{folder}/quarantine",
-                         archive=table_path(tables_dir, "claim_messages"))
-
-
 def http_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every distinct URL of the archived responses on the executors.
 
@@ -81,7 +69,7 @@ def claim_duplicates_across_responses(spark: SparkSession, tables_dir: str) -> D
 def api_topic_claim_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim ids served by the API but absent from the topic, and the reverse."""
     api = ops.claim_records_from_responses(_responses(spark, tables_dir))
-    topic = ops.claim_messages_parsed(table(spark, tables_dir, "claim_messages"), TOPIC)
+    topic = ops.claim_messages_parsed(table(spark, tables_dir, "claim_messages"), CLAIMS_TOPIC)
     return ops.api_topic_claim_reconciliation(api, topic)
 
 

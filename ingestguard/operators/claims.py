@@ -38,6 +38,14 @@ def _array_items(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def _document_items(doc: Column, kind: Column) -> Column:
+    """The elements of an array or of an object's ``data`` array, or else the object itself."""
+    data = F.try_variant_get(doc, "$.data", "array<variant>")
+    return (F.when(kind == "array", _array_items(doc))
+            .when((kind == "object") & data.isNotNull(), data)
+            .when(kind == "object", F.array(doc)))
+
+
 def with_body_records(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_items``: the records of each response body as an array of VARIANT values.
 
@@ -50,14 +58,10 @@ def with_body_records(responses: DataFrame, body: str = "body") -> DataFrame:
     projection, before its parts are read.
     """
     parsed = with_json_document(responses, body, "_doc", "_kind")
-    doc, kind = F.col("_doc"), F.col("_kind")
-    data = F.try_variant_get(doc, "$.data", "array<variant>")
-    whole = (F.when(kind == "array", _array_items(doc))
-             .when((kind == "object") & data.isNotNull(), data)
-             .when(kind == "object", F.array(doc)))
-    staged = parsed.withColumn("_whole", whole)
+    doc = F.col("_doc")
+    staged = parsed.withColumn("_whole", _document_items(doc, F.col("_kind")))
     lines = F.transform(F.split(F.col(body), r"\r?\n"), lambda line: strict_json(line))
-    one_per_line = ~F.col(body).rlike(r"(?m)^[ \t]*[^ \t\r\n{]")
+    one_per_line = ~F.col(body).rlike(r"(?md)^[ \t]*[^ \t\r\n{]")
     staged = staged.withColumn("_items", F.when(doc.isNull() & one_per_line, lines)
                                .otherwise(F.col("_whole")))
     objects = F.transform(F.col("_items"), lambda r: F.when(is_variant_object(r), r))
@@ -103,7 +107,8 @@ def claim_records_from_responses(responses: DataFrame) -> DataFrame:
 def corrupt_response_quarantine(responses: DataFrame) -> DataFrame:
     """Responses whose body yields no claim record and is not the empty array, with a reason.
 
-    reason: 'null_body', 'empty' (empty or only white space), or 'not_json'.
+    reason: 'null_body', 'empty' (empty or only white space), 'not_json' (not
+    exactly one JSON value), or 'no_records'.
     """
     body = F.col("body")
     parsed = with_body_records(spread(responses.select("response_id", "url", "http_status", "body"), "response_id"))
@@ -111,7 +116,7 @@ def corrupt_response_quarantine(responses: DataFrame) -> DataFrame:
     empty_array = (F.col("_kind") == "array") & (F.size(_array_items(F.col("_doc"))) == 0)
     reason = (F.when(body.isNull(), "null_body")
               .when(F.trim(body, F.lit(" \t\n\r")) == "", "empty")
-              .otherwise("not_json"))
+              .when(F.col("_kind").isNull(), "not_json").otherwise("no_records"))
     bad = body.isNull() | ((F.coalesce(n_records, F.lit(0)) <= 0)
                            & ~F.coalesce(empty_array, F.lit(False)))
     return (parsed.where(bad)
@@ -139,8 +144,9 @@ def claim_duplicates_across_responses(responses: DataFrame) -> DataFrame:
 def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split fetched bodies into publishable records and quarantined bodies.
 
-    A body that is one JSON array yields one record per element, one JSON
-    object yields one record, and ``[]`` or an empty body yields none.  Any
+    A body that is one JSON array yields one record per element, as does the
+    ``data`` array of one JSON object; another object yields one record, and
+    ``[]`` or an empty body yields none.  Any
     other body (HTML, cut-off JSON, several objects on lines) is quarantined
     with the reason and publishes nothing.  Each record becomes compact JSON
     with sorted keys and without null members.  Bodies are parsed once:
@@ -151,8 +157,7 @@ def ingest_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = with_json_document(
         spread(responses.select("response_id", "url", "http_status", "body"), "response_id"), "body", "_doc", "_kind")
     usable = F.coalesce(F.col("_kind").isin("array", "object"), F.lit(False))
-    items = (F.when(F.col("_kind") == "array", _array_items(F.col("_doc")))
-             .when(F.col("_kind") == "object", F.array(F.col("_doc"))))
+    items = _document_items(F.col("_doc"), F.col("_kind"))
     split = (classified.select("response_id", "url", "http_status",
                                F.when(~blank & ~usable, F.lit("not_json")).alias("reason"),
                                F.posexplode_outer(items).alias("record_index", "_rec"))

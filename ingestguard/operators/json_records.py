@@ -2,9 +2,10 @@
 
 Each document that is one JSON array yields one record per element; one
 JSON object yields one record; ``[]`` and blank documents yield none.  The
-schema is inferred in one distributed aggregate that merges the schema of
-every record (``schema_of_variant_agg``), so no document passes through the
-driver: only the merged schema does.  Columns come out sorted by name.
+schema is inferred in one distributed aggregate that merges the types of
+every field (``schema_of_variant_agg``), so no document passes through the
+driver: only one type per field name does.  Columns come out sorted by name;
+of names that differ only in case the later ones get ``_`` at the end.
 A field seen with conflicting types, or only as null, is read as text.
 Documents that are not exactly one JSON value are kept, whole, in
 ``_corrupt_record`` so that a caller can stop before publishing them.
@@ -16,22 +17,41 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestguard.functions.text import is_variant_object, with_json_document
 
 
-def _ddl(variant_schema: str) -> str:
-    """Types follow a colon or an opening bracket; field names that look like types stay."""
-    ddl = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", variant_schema)
-    return re.sub(r"(: |ARRAY<)(?:VARIANT|VOID)\b", r"\1STRING", ddl)
+def _stored_type(kind: T.DataType) -> str:
+    """The type, as SQL text, in which values of a merged type are kept.
 
-
-def inferred_schema(records: DataFrame, record_col: str = "_rec") -> str | None:
-    """The merged schema of all records as a DDL struct type, or None when there are none."""
-    merged = records.agg(F.schema_of_variant_agg(record_col)).first()[0]
-    if merged is None or not merged.startswith("OBJECT<"):
-        return None
-    return _ddl(merged)
+    Numbers with a fraction in any record are double.  An object that never
+    had a member is an empty map.  Objects whose member names differ only in
+    case, and whatever has no single type, stay JSON text.
+    """
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_stored_type(kind.elementType)}>"
+    if isinstance(kind, T.StructType):
+        if not kind.fields:
+            return "map<string, string>"
+        if len({f.name.lower() for f in kind}) < len(kind):
+            return "string"
+        members = (f"`{f.name.replace('`', '``')}`: {_stored_type(f.dataType)}" for f in kind)
+        return f"struct<{', '.join(members)}>"
+    if isinstance(kind, (T.DecimalType, T.FloatType)):
+        return "double"
+    return "string" if isinstance(kind, (T.VariantType, T.NullType)) else kind.simpleString()
+
+
+def inferred_types(records: DataFrame, record_col: str = "_rec") -> dict[str, str]:
+    """The type of every top-level field over all records, merged in one aggregate."""
+    found = records.select(F.explode(F.try_variant_get(record_col, "$", "map<string,variant>")).alias("field", "_value"))
+    merged = found.groupBy("field").agg(F.schema_of_variant_agg("_value").alias("kind")).orderBy("field").collect()
+    types = {}
+    for field, kind in merged:  # one row per field name
+        kind = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", kind)
+        types[field] = _stored_type(T.DataType.fromDDL(re.sub(r"((?:^|: |ARRAY<))VOID\b", r"\1STRING", kind)))
+    return types
 
 
 def field_summary(bodies: DataFrame, body_col: str = "body") -> DataFrame:
@@ -46,8 +66,7 @@ def field_summary(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     kind = F.schema_of_variant("_value")
     plain = (F.when(kind == "VOID", None).when(kind == "BIGINT", "bigint").when(kind == "BOOLEAN", "boolean")
              .when(kind.startswith("OBJECT"), "struct").when(kind.startswith("ARRAY"), "array")
-             .when(kind == "STRING", "string")
-             .when(kind.rlike(r"^DECIMAL\(\d+,\s*0\)$"), "bigint").otherwise("double"))
+             .when(kind == "STRING", "string").otherwise("double"))
     kinds = F.collect_set("_kind")  # at most six kinds
     return (fields.select("field", plain.alias("_kind")).groupBy("field")
             .agg(F.count("_kind").alias("records"), kinds.alias("_kinds"))
@@ -71,10 +90,20 @@ def json_infer_records(bodies: DataFrame, body_col: str = "body",
     blank = F.trim(F.col("_body"), F.lit(" \t\n\r")) == ""
     corrupt = parsed.where(F.col("_doc").isNull() & F.col("_body").isNotNull() & ~blank) \
         .select(F.col("_body").alias("_corrupt_record"))
-    target = schema or inferred_schema(records)
-    if target is None:
+    if schema:
+        typed = records.select(F.try_variant_get("_rec", "$", schema).alias("_r")).select("_r.*")
+    elif types := inferred_types(records):
+        members, taken = F.try_variant_get("_rec", "$", "map<string,variant>"), set()
+        columns = []
+        for field, kind in types.items():
+            name = field
+            while name.lower() in taken:  # tables know no difference of case
+                name += "_"
+            taken.add(name.lower())
+            columns.append(F.try_variant_get(members[field], "$", kind).alias(name))
+        typed = records.select(*columns)
+    else:
         return corrupt
-    typed = records.select(F.try_variant_get("_rec", "$", target).alias("_r")).select("_r.*")
     if corrupt.limit(1).count() == 0:
         return typed
     return typed.withColumn("_corrupt_record", F.lit(None).cast("string")).unionByName(

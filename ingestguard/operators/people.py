@@ -211,3 +211,45 @@ def next_history(history: DataFrame, snapshot: DataFrame, day: dt.date, key: str
         key, *[f"_v.row.{c}" for c in values], "_v.valid_from", "_v.valid_to",
         F.col("_v.valid_to").isNull().alias("is_current"))
     return opened.unionByName(history.where("NOT is_current"))
+
+
+def _range_checksums(sides: DataFrame, width: int) -> DataFrame:
+    """The ranges of ``width`` keys whose two sides differ in rows or checksum."""
+    return (sides.groupBy(F.floor(F.col("_key") / width).alias("_range")).agg(
+        F.sum("_side").alias("_rows"), F.sum(F.col("_side") * F.col("_hash").cast("decimal(20,0)")).alias("_sum"))
+        .where("_rows != 0 OR _sum != 0").select("_range"))
+
+
+def range_differences(source: DataFrame, target: DataFrame, key: str = "people_id",
+                      columns: Sequence[str] = PEOPLE_COLUMNS, width: int = 1 << 20, split: int = 64,
+                      least: int = 256) -> DataFrame:
+    """Keys whose rows differ between two tables, without comparing equal ranges row by row.
+
+    Each side gives a row count and a checksum, free of order, per range of
+    ``width`` whole-number keys.  Ranges that differ are split into ``split``
+    parts until one holds ``least`` keys or fewer.  Only rows of the ranges
+    that still differ are then compared by key.
+
+    Returns ``key``, source_rows, target_rows and problem: 'missing' (source
+    only), 'extra' (target only), 'repeated' (other row counts) or 'changed'.
+    Rows without a key make one group.  Row contents are compared by 64-bit
+    hashes.
+    """
+    hashed = F.xxhash64(*(F.col(c) for c in columns), *(F.col(c).isNull() for c in columns))
+    sides = (source.select(F.col(key).alias("_key"), F.lit(1).alias("_side"), hashed.alias("_hash"))
+             .unionByName(target.select(F.col(key).alias("_key"), F.lit(-1).alias("_side"), hashed.alias("_hash"))))
+    while True:
+        ranges = _range_checksums(sides, width).checkpoint()
+        of_range = F.floor(F.col("_key") / width).eqNullSafe(F.col("_range"))
+        sides = sides.join(ranges, of_range, "left_semi")
+        if width <= least:
+            break
+        width = max(width // split, 1)
+    ours, theirs = F.col("_side") == 1, F.col("_side") == -1
+    rows = sides.groupBy("_key").agg(
+        F.count_if(ours).alias("source_rows"), F.count_if(theirs).alias("target_rows"),
+        F.sum(F.col("_side") * F.col("_hash").cast("decimal(20,0)")).alias("_sum"))
+    problem = (F.when(F.col("target_rows") == 0, "missing").when(F.col("source_rows") == 0, "extra")
+               .when(F.col("source_rows") != F.col("target_rows"), "repeated").when(F.col("_sum") != 0, "changed"))
+    return (rows.select(F.col("_key").alias(key), "source_rows", "target_rows", problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))

@@ -12,8 +12,8 @@ from ingestguard.operators.cells import compact_cells, wide_column_scan
 from ingestguard.operators.claims import compact_batches, latest_claims
 from ingestguard.operators.people import PEOPLE_COLUMNS, current_rows, next_history, upsert_merge
 from ingestguard.operators.transforms import filter_above_key
-from ingestguard.plans.checks import incremental_count_check
-from ingestguard.sources.catalog import table_overwrite, table_replace
+from ingestguard.plans.checks import LoadCheckFailed, count_report, incremental_count_check
+from ingestguard.sources.catalog import point_table, table_overwrite, table_replace
 
 
 def full_load_and_verify(source: DataFrame, table: str, path: str | None = None) -> DataFrame:
@@ -157,3 +157,57 @@ def sink_rows(batches: DataFrame, folded: str) -> DataFrame:
     done = spark.table(folded)
     last = done.agg(F.max("batch_id")).first()[0]
     return done.unionByName(batches if last is None else batches.where(F.col("batch_id") > last))
+
+
+def publish_checked(copy: DataFrame, source: DataFrame, table: str, path: str) -> DataFrame:
+    """Replace ``table`` with ``copy``, but only if that holds as many rows as ``source``.
+
+    The copy is written to the new folder ``path``, where no reader looks, and
+    counted there.  If the counts are equal the table is pointed at it in one
+    step; otherwise, or if the run stops before that, readers keep the old
+    rows.  Report: source_count, target_count, passed, live_count.
+    """
+    spark = copy.sparkSession
+    copy.write.parquet(path)
+    report = count_report(source, spark.read.parquet(path)).first()
+    if report["passed"]:
+        point_table(spark, table, path)
+    live = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+    return spark.createDataFrame([(report["source_count"], report["target_count"], report["passed"], live)],
+                                 "source_count bigint, target_count bigint, passed boolean, live_count bigint")
+
+
+def watermark_load(source: DataFrame, table: str, marks: str, path: str, key: str = "people_id",
+                   changed: str = "updated_at") -> DataFrame:
+    """Load the source rows changed since the last good load, and return the warehouse table.
+
+    ``marks`` is a table with one row per good load: load_number and mark, the
+    greatest ``changed`` loaded so far.  Rows above the last mark replace those
+    with their key (rows without a key replace each other); all other rows
+    stay.  Each row tells in load_number which load wrote it.  The new table is
+    written under the new folder ``path``, and its rows above the old mark are
+    counted against the source.  Only if the counts are equal do readers get
+    it, and only then does the mark move.  A load that failed or stopped is
+    repeated by calling it again.
+    """
+    spark = source.sparkSession
+    last = None
+    if spark.catalog.tableExists(marks):
+        last = spark.table(marks).orderBy(F.desc("load_number")).select("load_number", F.unix_micros("mark").alias("at")).first()
+    above = F.lit(True) if last is None else F.col(changed) > F.timestamp_micros(F.lit(last["at"]))
+    number = 1 if last is None else last["load_number"] + 1
+    rows = source.where(above).withColumn("load_number", F.lit(number))
+    if spark.catalog.tableExists(table):
+        if rows.isEmpty():
+            return spark.table(table)
+        ids = rows.select(F.col(key).alias("_id"))
+        rows = rows.unionByName(spark.table(table).join(ids, F.col(key).eqNullSafe(F.col("_id")), "left_anti"))
+    rows.write.parquet(f"{path}/rows")
+    written = spark.read.parquet(f"{path}/rows")
+    report = count_report(source.where(above), written.where(above)).first()
+    if not report["passed"]:
+        raise LoadCheckFailed(f"{table} would hold {report['target_count']} of {report['source_count']} changed rows")
+    loaded = point_table(spark, table, f"{path}/rows")
+    (written.agg(F.max(changed).alias("mark")).where("mark IS NOT NULL").select(F.lit(number).alias("load_number"), "mark")
+     .write.mode("append").saveAsTable(marks))
+    return loaded

@@ -74,8 +74,12 @@ def table_replace(df: DataFrame, name: str, path: str) -> DataFrame:
     ``df`` may read the table itself.  Readers see the old rows until the new
     ones are complete, and the old files stay where they are.
     """
-    spark = df.sparkSession
     df.write.parquet(path)
+    return point_table(df.sparkSession, name, path)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let the table ``name`` read the files in ``path`` from now on, creating it if absent."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -70,3 +71,54 @@ def count_query(table_or_query: str) -> str:
     """A query that lets the database count rows, so that no row crosses the wire."""
     source = subquery(table_or_query, "counted") if " " in table_or_query.strip() else table_or_query
     return f"SELECT COUNT(*) AS row_count FROM {source}"
+
+
+@dataclass(frozen=True)
+class BalancedRanges:
+    """Key ranges of near-equal row counts; ``bounds`` are the ranges' first keys, but for the first."""
+
+    column: str
+    bounds: tuple[int, ...]
+
+    def predicates(self) -> list[str]:
+        """SQL conditions, one per range, that together match every row once.  The first takes null keys."""
+        name = self.column
+        if not self.bounds:
+            return ["1 = 1"]
+        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(self.bounds, self.bounds[1:])]
+        return [f"{name} < {self.bounds[0]} OR {name} IS NULL", *inner, f"{name} >= {self.bounds[-1]}"]
+
+    def number(self) -> Column:
+        """The range of a row, from 1."""
+        below = F.size(F.filter(F.array(*(F.lit(b) for b in self.bounds)), lambda b: b <= F.col(self.column)))
+        return F.when(F.col(self.column).isNull() | F.lit(not self.bounds), 1).otherwise(1 + below)
+
+
+def balanced_ranges(keys: DataFrame, column: str, ranges: int = 16) -> BalancedRanges:
+    """Split whole-number keys at their quantiles into at most ``ranges`` ranges.
+
+    Ranges of equal width, as ``RangeSplit`` gives, leave most tasks idle where
+    keys cluster.  ``keys`` needs only the key column, so a database can be
+    asked for that alone, or for a sample of it.  Keys that fill several
+    quantiles get one range.
+    """
+    shares = [i / ranges for i in range(ranges)]
+    found = keys.agg(F.percentile_approx(column, shares, 1000 * ranges).alias("at"), F.min(column).alias("low")).first()
+    return BalancedRanges(column, tuple(sorted({k for k in found["at"] or [] if k > found["low"]})))
+
+
+def jdbc_ranges_scan(spark: SparkSession, url: str, table: str, ranges: BalancedRanges,
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a whole database table with one query per range."""
+    return spark.read.jdbc(url, table, predicates=ranges.predicates(), properties=properties or {})
+
+
+def range_rows(df: DataFrame, ranges: BalancedRanges) -> DataFrame:
+    """range_id, lower_key (inclusive), upper_key (exclusive) and the rows of each range."""
+    spark = df.sparkSession
+    edges = [None, *ranges.bounds, None]
+    listed = spark.createDataFrame([(i + 1, low, high) for i, (low, high) in enumerate(zip(edges, edges[1:]))],
+                                   "range_id int, lower_key bigint, upper_key bigint")
+    counted = df.groupBy(ranges.number().alias("range_id")).agg(F.count(F.lit(1)).alias("rows"))
+    return listed.join(counted, "range_id", "left").select(
+        "range_id", "lower_key", "upper_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -80,7 +80,9 @@ def topic_scan(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
 def read_message_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":  # only a missing folder is a new table
+            raise
         return None
 
 
@@ -97,27 +99,23 @@ def read_message_log(spark: SparkSession, append_path: str,
     return log
 
 
-def topic_publish(values: DataFrame, table_path: str, topic: str,
+def next_messages(values: DataFrame, log: DataFrame | None, topic: str,
                   partitions: int | None = None, default_partitions: int = 6,
-                  timestamp: dt.datetime | None = None, archive: str | None = None) -> DataFrame:
-    """Append one keyless message per row of ``values.value`` to a topic of a message table.
+                  timestamp: dt.datetime | None = None) -> DataFrame:
+    """One keyless message per row of ``values.value``, placed after those of ``log``.
 
     Within each topic partition offsets continue after the last one, with no
     gaps.  Rows are spread round-robin over the partitions (an existing topic
     keeps its partition count; a new one gets ``partitions`` or
     ``default_partitions``).  Every message of one call carries the same
-    create time.  The appended messages are returned.  Only one publisher
-    may write to a topic of the table at a time.  With ``archive``, the
-    topic also holds the messages of that read-only table, and offsets
-    continue after them; nothing is copied from it.
+    create time.  Other columns of ``values`` stay.  Nothing is written.
     """
     spark = values.sparkSession
     validate_topic_name(topic)
-    existing = read_message_log(spark, table_path, archive)
     ends: list = []
     count = partitions
-    if existing is not None:
-        mine = existing.where(F.col("topic") == F.lit(topic))
+    if log is not None:
+        mine = log.where(F.col("topic") == F.lit(topic))
         # One row per topic partition, fixed before anything is appended.
         ends = mine.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect()
         if count is None and ends:
@@ -125,9 +123,11 @@ def topic_publish(values: DataFrame, table_path: str, topic: str,
     count = count or default_partitions
     stamp = timestamp or dt.datetime.now(dt.timezone.utc)
 
-    body = values.select(F.col("value").cast("binary").alias("value"))
+    others = [c for c in values.columns if c != "value"]
+    body = values.select(*others, F.col("value").cast("binary").alias("value"))
     numbered = with_row_ordinal(body, name="_i", first=0)
     staged = numbered.select(
+        *others,
         F.lit(None).cast("binary").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
@@ -143,8 +143,27 @@ def topic_publish(values: DataFrame, table_path: str, topic: str,
         offset = F.coalesce(F.col("_next"), F.lit(0)) + F.col("_rank")
     # Computed from checkpointed rows and fixed start offsets, so every
     # evaluation (the write, a retried task, the caller) gives the same rows.
-    appended = staged.select("key", "value", "topic", "partition",
-                             offset.cast("bigint").alias("offset"), "timestamp", "timestampType")
-    appended.sortWithinPartitions("topic", "partition", "offset") \
-        .write.mode("append").parquet(table_path)
+    return staged.select(*others, "key", "value", "topic", "partition",
+                         offset.cast("bigint").alias("offset"), "timestamp", "timestampType")
+
+
+def append_messages(messages: DataFrame, table_path: str) -> None:
+    """Append messages, already placed in their topics, to a message table."""
+    (messages.select(*MESSAGE_COLUMNS).sortWithinPartitions("topic", "partition", "offset")
+     .write.mode("append").parquet(table_path))
+
+
+def topic_publish(values: DataFrame, table_path: str, topic: str,
+                  partitions: int | None = None, default_partitions: int = 6,
+                  timestamp: dt.datetime | None = None, archive: str | None = None) -> DataFrame:
+    """Append one keyless message per row of ``values.value`` to a topic of a message table.
+
+    Messages are placed as by ``next_messages`` and returned.  Only one
+    publisher may write to a topic of the table at a time.  With ``archive``,
+    the topic also holds the messages of that read-only table, and offsets
+    continue after them; nothing is copied from it.
+    """
+    log = read_message_log(values.sparkSession, table_path, archive)
+    appended = next_messages(values.select("value"), log, topic, partitions, default_partitions, timestamp)
+    append_messages(appended, table_path)
     return appended

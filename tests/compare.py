@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["people", "people_warehouse", "claim_responses", "claim_messages", "claim_cells",
-          "claim_state_batches", "consumer_offsets"]
+          "claim_state_batches", "consumer_offsets", "people_previous"]
 
 
 def duck(folder: str):

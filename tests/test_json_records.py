@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ingestguard.operators.json_records import json_infer_records
+from ingestguard.operators.json_records import field_summary, json_infer_records
 
 
 def _run(spark, bodies, schema=None):
@@ -41,3 +41,17 @@ def test_empty_documents_give_nothing_and_bad_ones_are_kept(spark):
 def test_given_schema(spark):
     out = _run(spark, ['[{"a":1,"z":true}]'], "struct<a: bigint>")
     assert [tuple(r) for r in out.collect()] == [(1,)]
+
+
+def test_any_valid_json_gives_a_table_that_can_be_written(spark, scratch):
+    bodies = ['[{"a":1,"A":"x","e":{},"n":100.0,"m":1,"o":{"b":1,"B":2}},{"a":2,"n":7,"m":2.5,"o b,c: d":{"x y":1}}]',
+              '{"A":"y","l":[{"p":1},{"p":1.5}],"v":null,"w":[1,"x"]}']
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    json_infer_records(frame).write.parquet(f"{scratch}/records")
+    stored = spark.read.parquet(f"{scratch}/records")
+    types = dict(stored.dtypes)
+    assert sorted((r["a_"], r["A"]) for r in stored.collect() if r["a_"] is not None) == [(1, "x"), (2, None)]
+    assert (types["n"], types["m"], types["l"], types["v"]) == ("double", "double", "array<struct<p:double>>", "string")
+    listed = {r.field: r.type for r in field_summary(frame).collect()}
+    assert (listed["a"], listed["A"], listed["e"], listed["n"], listed["m"], listed["v"]) == (
+        "bigint", "string", "struct", "double", "double", "string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from ingestguard.jobs import cells, people, responses, topics
@@ -72,5 +74,7 @@ def test_registry_names_every_job():
     from ingestguard.jobs.registry import all_jobs
 
     jobs = all_jobs()
-    assert "full_load_count_check" in jobs and "streaming_dedup_messages" in jobs
-    assert len(jobs) == 71
+    assert {*JOBS, "http_fetch", "streaming_dedup_messages", "load_validation_report"} <= set(jobs)
+    for job in jobs.values():  # each runs on a session and a folder alone
+        required = [p for p in inspect.signature(job).parameters.values() if p.default is p.empty]
+        assert len(required) == 2, job
