@@ -63,38 +63,48 @@ def _with_domain(hosts: DataFrame) -> DataFrame:
     return hosts.withColumn("suffix", end(1)).withColumn("domain", end(2))
 
 
-def _posterior(units: DataFrame, prior: str) -> DataFrame:
-    """Add the posterior ``share`` and its ``sd`` to units with ``good`` of ``labelled`` pages.
+def _strength(units: DataFrame, mean: Column) -> float:
+    """How many pages the prior ``mean`` counts for in units with ``good`` of ``labelled`` pages.
 
-    The correlation of pages within a unit, by the method of moments, sets
-    how strongly units are drawn to the prior mean in column ``prior``.
+    The more alike the pages within a unit are (method of moments), the less.
     """
-    n, m = F.col("labelled"), F.col(prior)
-    spread = m * (1 - m)
-    sums = units.agg(F.sum(F.pow(F.col("good") - n * m, 2) - n * spread).alias("excess"),
+    n, spread = F.col("labelled"), mean * (1 - mean)
+    sums = units.agg(F.sum(F.pow(F.col("good") - n * mean, 2) - n * spread).alias("excess"),
                      F.sum(n * (n - 1) * spread).alias("pairs")).first()
     alike = min(max((sums["excess"] or 0) / (sums["pairs"] or 1), 0.001), 0.5)
-    strength = 1 / alike - 1
-    a, b = m * strength + F.col("good"), (1 - m) * strength + n - F.col("good")
-    return (units.withColumn("share", a / (a + b))
-            .withColumn("sd", F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))))
+    return 1 / alike - 1
 
 
 def host_reputation(labelled_hosts: DataFrame) -> DataFrame:
-    """host, share, sd from rows (host, good), where good is 1, 0 or null for an unlabelled page."""
+    """host, share, sd from rows (host, good), where good is 1, 0 or null for an unlabelled page.
+
+    A host's prior is what the other hosts of its domain tell, and theirs what
+    the other domains of the suffix tell, so no page counts twice.  The prior
+    is as uncertain as the domain's own share and the difference between
+    hosts of a domain make it.
+    """
     hosts = _with_domain(labelled_hosts.groupBy("host").agg(
         F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"))).checkpoint()
     total = hosts.agg(F.sum("good").alias("good"), F.sum("labelled").alias("n")).first()
-    overall = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
-
-    def level(*keys: str) -> DataFrame:
-        return hosts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
-
-    suffixes = _posterior(level("suffix").withColumn("prior", F.lit(overall)), "prior")
-    domains = _posterior(level("domain", "suffix").join(
-        suffixes.select("suffix", F.col("share").alias("prior")), "suffix"), "prior")
-    return _posterior(hosts.join(domains.select("domain", F.col("share").alias("prior")), "domain"),
-                      "prior").select("host", "share", "sd")
+    overall = F.lit(((total["good"] or 0) + 1) / ((total["n"] or 0) + 2))
+
+    suffixes = hosts.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
+    of_suffix = _strength(suffixes, overall)
+    domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")).join(
+        suffixes.select("suffix", F.col("good").alias("suffix_good"), F.col("labelled").alias("suffix_labelled")), "suffix")
+    domains = domains.withColumn("suffix_share", (overall * of_suffix + F.col("suffix_good") - F.col("good"))
+                                 / (of_suffix + F.col("suffix_labelled") - F.col("labelled"))).checkpoint()
+    of_domain = _strength(domains, F.col("suffix_share"))
+    known = of_domain + F.col("domain_labelled") - F.col("labelled")
+    placed = hosts.join(domains.select("domain", "suffix_share", F.col("good").alias("domain_good"),
+                                       F.col("labelled").alias("domain_labelled")), "domain").withColumn(
+        "mean", (F.col("suffix_share") * of_domain + F.col("domain_good") - F.col("good")) / known)
+    # Only hosts beside other labelled ones show how much hosts of a domain differ.
+    of_host = _strength(placed.where("domain_labelled > labelled"), F.col("mean"))
+    strength = 1 / (1 / (known + 1) + 1 / (of_host + 1)) - 1
+    a = F.col("mean") * strength + F.col("good")
+    b = (1 - F.col("mean")) * strength + F.col("labelled") - F.col("good")
+    return placed.select("host", (a / (a + b)).alias("share"), F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1))).alias("sd"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, allow: Sequence[str] = (), block: Sequence[str] = (),

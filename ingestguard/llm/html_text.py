@@ -89,6 +89,11 @@ LABELLED = [
 ]
 
 
+#: Inside the main text a list of links or a stray line is text too, and inside furniture prose is none.
+LABELLED += [(*row[:6], 1, 1) for row in LABELLED if row[6:] == (0, 0)] + [
+    (*row[:6], -1, 0) for row in LABELLED if row[6:] == (0, 1)]
+
+
 def own_names(value: str) -> set[str]:
     """The words by which a class, id or role names its element, without those about the layout."""
     found = set()

@@ -121,8 +121,8 @@ def group_limits(documents: DataFrame) -> DataFrame:
     return grouped.select("lang", "source", *(limit(m, least) for m, least in MEASURES.items()))
 
 
-def judge_quality(documents: DataFrame) -> DataFrame:
-    """Every column of ``documents`` and one named ``quality``, a struct.
+def judge_quality(documents: DataFrame, name: str = "quality") -> DataFrame:
+    """Every column of ``documents`` and one struct, ``name``, which replaces a column of that name.
 
     Its fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (too few words, or too many repeated ones) and kept.  A null
@@ -143,10 +143,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         "row", "lang", "source", "q", repeated.alias("n_repeat_words"))
     base_failed = (q["n_words"] < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * q["n_words"])
     far = F.lit(False)
-    for name, measure in _measures().items():
-        far = far | F.coalesce(F.when(q["n_words"] >= MIN_WORDS, measure > F.col("_limits")[f"max_{name}"]), F.lit(False))
+    for measured, measure in _measures().items():
+        far = far | F.coalesce(F.when(q["n_words"] >= MIN_WORDS, measure > F.col("_limits")[f"max_{measured}"]), F.lit(False))
     return (counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang"))
                          & F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select("row.*", F.struct(
+            .select(*(F.col("row")[c].alias(c) for c in documents.columns if c.lower() != name.lower()), F.struct(
                 *(q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")),
-                "n_repeat_words", base_failed.alias("base_failed"), (~base_failed & ~far).alias("kept")).alias("quality")))
+                "n_repeat_words", base_failed.alias("base_failed"), (~base_failed & ~far).alias("kept")).alias(name)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -229,6 +230,16 @@ def test_an_article_in_a_plain_div_is_whole():
     assert html_text.main_text(page).split("\n") == [re.sub("<.*?>", "", x) for x in lines]
 
 
+def test_every_line_of_an_article_is_kept():
+    sizes, densities = (0, 1, 2, 3, 5, 8, 13, 40, 300), (0.0, 0.3, 0.5, 0.8, 1.0)
+    for words, density, before, after in itertools.product(sizes[1:], densities, sizes, sizes):
+        for near in itertools.product(densities, repeat=2):
+            shape = (words, density, before, near[0], after, near[1])
+            assert html_text.in_main_text((*shape, 1)) and not html_text.in_main_text((*shape, -1)), shape
+    page = "<article><p>Some prose.<p>Further reading<p><a href=a>One long linked title</a><p>Read more:<p><a href=b>Two</a></article>"
+    assert html_text.main_text(page) == "Some prose.\nFurther reading\nOne long linked title\nRead more:\nTwo"
+
+
 def test_urls_follow_rules_then_reputation(spark):
     pages = [(i, f"http://bad.org/{i}") for i in range(60)] + [(100 + i, f"http://good{i % 5}.org/") for i in range(60)]
     pages += [(500, "HTTP://Sub.Example.com/en/x?q"), (501, None), (502, "no scheme"), (503, "x://a.net")]
@@ -241,6 +252,48 @@ def test_urls_follow_rules_then_reputation(spark):
     assert (found[501].host, found[502].path, found[503].rule) == ("", "", None) and len(found) == len(pages)
 
 
+def test_one_bad_page_does_not_block_a_host(spark):
+    """Also equal to the same estimate in plain Python."""
+    rng, labels = random.Random(5), []
+    for d in range(60):
+        share = rng.choice([0.05, 0.9, 0.95])
+        for h in range(rng.choice([1, 1, 3])):
+            labels += [(f"h{h}.d{d}.org", float(rng.random() < share)) for _ in range(rng.choice([5, 30]))]
+    labels += [("new.com", 0.0), ("quiet.com", None), *(("bad.com", 0.0) for _ in range(30)), *(("a.fine.com", 1.0) for _ in range(20))]
+    found = {r.host: (r.share, r.share + host_reputation.BOUND_SDS * r.sd) for r in host_reputation.host_reputation(
+        spark.createDataFrame(labels, "host string, good double")).collect()}
+    assert found["new.com"][1] > host_reputation.REQUIRED_SHARE > found["bad.com"][1]
+
+    def sums(key):
+        groups = {}
+        for host, good in labels:
+            own = groups.setdefault(key(host), [0, 0])
+            own[0] += good or 0
+            own[1] += good is not None
+        return groups
+
+    def strength(rows):
+        excess = sum((g - n * m) ** 2 - n * m * (1 - m) for g, n, m in rows)
+        return 1 / min(max(excess / (sum(n * (n - 1) * m * (1 - m) for _, n, m in rows) or 1), 0.001), 0.5) - 1
+
+    suffix, domain = (lambda h: h.split(".")[-1]), (lambda h: ".".join(h.split(".")[-2:]))
+    suffixes, domains, hosts, every = sums(suffix), sums(domain), sums(str), sums(lambda _: 0)[0]
+    overall = (every[0] + 1) / (every[1] + 2)
+    k_suffix = strength([(g, n, overall) for g, n in suffixes.values()])
+    above = {d: (overall * k_suffix + suffixes[suffix(d)][0] - g) / (k_suffix + suffixes[suffix(d)][1] - n) for d, (g, n) in domains.items()}
+    k_domain = strength([(g, n, above[d]) for d, (g, n) in domains.items()])
+    known = {h: k_domain + domains[domain(h)][1] - n for h, (_, n) in hosts.items()}
+    mean = {h: (above[domain(h)] * k_domain + domains[domain(h)][0] - g) / known[h] for h, (g, _) in hosts.items()}
+    k_host = strength([(g, n, mean[h]) for h, (g, n) in hosts.items() if domains[domain(h)][1] > n])
+    for h, (g, n) in hosts.items():
+        k = 1 / (1 / (known[h] + 1) + 1 / (k_host + 1)) - 1
+        assert found[h][0] == pytest.approx((mean[h] * k + g) / (k + n)), h
+
+
+def test_a_column_named_like_the_verdict_is_replaced(spark, corpus):
+    assert quality_rules.judge_quality(corpus.withColumn("Quality", F.lit("x"))).where("quality.kept").count() > 0
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(4)
     texts = [words(rng, 40) + (" xyzzyword" if i % 5 == 0 else "") for i in range(600)]  # a made-up slur
