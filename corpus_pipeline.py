@@ -26,7 +26,7 @@ def without_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
 
 def of_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language and source."""
-    return quality_rules.judge_quality(documents).where("quality.kept").select(*documents.columns)
+    return quality_rules.judge_quality(documents, "_quality").where("_quality.kept").select(*documents.columns)
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from ingestguard.operators.transforms import (
     decode_messages as decode,
     message_row_key as row_keys,
 )
+from ingestguard.plans.ingest import Journal
 from ingestguard.plans.loads import fold_sink
+from ingestguard.plans.rekey import rekey_by_claim
 from ingestguard.sources.catalog import table_overwrite
 from ingestguard.sources.topics import MESSAGE_ID
 from ingestguard.sources.topics import topic_scan as scan_topic
@@ -139,3 +141,16 @@ def streaming_sink_compaction(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fold the batches that the claim stream appended into a table of one row per claim."""
     return fold_sink(table(spark, tables_dir, "claim_state_batches"), new_table_name(spark, "claim_states"),
                      f"{job_dir(spark, 'streaming_sink_compaction')}/folded")
+
+
+def claim_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status history of every claim, written to a warehouse table."""
+    history = claim_ops.claim_status_history(_messages(spark, tables_dir), TOPIC)
+    return table_overwrite(history, new_table_name(spark, "claim_status_history"), f"{job_dir(spark, 'claim_status_history')}/table")
+
+
+def topic_rekey_by_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republish the claim topic as 'claims.by_claim', with each claim's messages in one partition in order."""
+    folder = job_dir(spark, "topic_rekey_by_claim")
+    return rekey_by_claim(_messages(spark, tables_dir), TOPIC, "claims.by_claim", f"{folder}/messages",
+                          Journal(f"{folder}/journal"), f"{folder}/without_claim")

@@ -7,7 +7,7 @@ fail a job and no number turns into text by accident.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestguard.functions.json_fields import (
@@ -22,6 +22,7 @@ from ingestguard.functions.text import (
     is_variant_object,
     strict_json,
     strip_null_members,
+    utc_hour,
     utf8_text,
     with_json_document,
 )
@@ -225,6 +226,36 @@ def latest_per_claim(claims: DataFrame) -> DataFrame:
                     "_l.offset", "messages"))
 
 
+def claim_status_history(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
+    """Which status each claim had from when to when, one row per version.
+
+    A claim's messages are ordered by timestamp, partition and offset;
+    neighbours with the same status (null included) form one version.  Each
+    UTC hour of a claim is folded into versions first, so only these are
+    gathered per claim, not all messages of a busy one.
+    """
+    obj, place = F.col("_obj"), ["timestamp", "partition", "offset"]
+    claims = topic_claim_objects(messages, topic).select(
+        json_string(obj, "claim_id").alias("claim_id"), json_string(obj, "status").alias("status"), *place,
+        F.lit(1).cast("bigint").alias("messages")).where(F.col("claim_id").isNotNull())
+    for part in ([utc_hour("timestamp")], []):
+        claims = _folded_versions(claims, ["claim_id"], part, place)
+    in_claim = Window.partitionBy("claim_id").orderBy(*place)
+    return claims.select("claim_id", F.row_number().over(in_claim).cast("bigint").alias("version"), "status",
+                         F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(in_claim).alias("valid_to"), "messages")
+
+
+def _folded_versions(rows: DataFrame, key: list[str], part: list[Column], place: list[str]) -> DataFrame:
+    """Neighbouring rows of a key, and of a part of it, with the same status as one row at the first one's place."""
+    ordered = Window.partitionBy(*key, *part).orderBy(*place)
+    starts = F.lag(F.lit(True)).over(ordered).isNull() | ~F.col("status").eqNullSafe(F.lag("status").over(ordered))
+    numbered = rows.withColumn("_starts", starts.cast("bigint")).withColumn("_run", F.sum("_starts").over(ordered))
+    parts = [p.alias(f"_part{i}") for i, p in enumerate(part)]
+    return (numbered.select("*", *parts).groupBy(*key, *(f"_part{i}" for i in range(len(part))), "_run")
+            .agg(F.min(F.struct(*place, "status")).alias("_first"), F.sum("messages").alias("messages"))
+            .select(*key, "_first.*", "messages"))
+
+
 def latest_claims(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
     """The typed fields of each claim's latest message, chosen as in ``claim_latest_state``."""
     claims = claim_messages_parsed(messages, topic).where(F.col("claim_id").isNotNull())

@@ -9,11 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestguard.operators.ordinals import with_row_ordinal
+from ingestguard.sources.tables import read_if_there
 
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
@@ -78,12 +78,7 @@ def topic_scan(messages: DataFrame, topic: str = "claims.ingest") -> DataFrame:
 
 
 def read_message_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":  # only a missing folder is a new table
-            raise
-        return None
+    return read_if_there(spark, path, MESSAGE_SCHEMA)
 
 
 def read_message_log(spark: SparkSession, append_path: str,
