@@ -58,3 +58,10 @@ def iso_instant(obj: Column, field: str) -> Column:
     """An ISO-8601 instant string field (such as '2026-01-23T19:04:04Z') as a timestamp."""
     text = json_string(obj, field)
     return F.try_to_timestamp(text)
+
+
+def json_value_text(obj: Column, field: str) -> Column:
+    """A JSON string as given or a JSON number as its digits; null for any other type."""
+    kind = field_type(obj, field)
+    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(is_number, F.to_json(F.variant_get(obj, _path(field), "variant"))).otherwise(json_string(obj, field))

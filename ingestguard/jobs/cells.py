@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestguard.jobs.common import job_dir, table
+from ingestguard.jobs.common import job_dir, run_table, table, work_database
 from ingestguard.operators import cells as ops
 from ingestguard.operators import sketches
-from ingestguard.plans import checks, loads
+from ingestguard.plans import checks, field_sync, loads
+from ingestguard.sources.wide_column import ensure_wide_column_table
 
 BY_FIELD = "claims_by_field"
 
@@ -99,3 +100,13 @@ def cell_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact every wide-column table to the current version of each cell."""
     folder = f"{job_dir(spark, 'cell_table_compaction')}/compacted"
     return loads.cell_table_compaction(_cells(spark, tables_dir), folder)
+
+
+def claim_fields_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the fields of 'claims_by_field' in line with the claims topic, and list what was written or cleared.
+
+    The landed cells stay as they are; new versions go to a table of this run.
+    """
+    folder = job_dir(spark, "claim_fields_sync")
+    name = ensure_wide_column_table(spark, run_table("claim_fields", folder), f"{folder}/cells", work_database(spark), ("d",))
+    return field_sync.sync_claim_fields(table(spark, tables_dir, "claim_messages"), _cells(spark, tables_dir), name, table=BY_FIELD)

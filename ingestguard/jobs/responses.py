@@ -78,6 +78,12 @@ def response_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.response_fetch_summary(_responses(spark, tables_dir))
 
 
+def claim_ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of reporting, how many API claims reached the topic and the store, and how long that took."""
+    return ops.claim_ingest_latency(_responses(spark, tables_dir), table(spark, tables_dir, "claim_messages"),
+                                    table(spark, tables_dir, "claim_cells"))
+
+
 def json_infer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infer one schema from all API records, store the records in it, and list its fields."""
     bodies = spread(table(spark, tables_dir, "claim_responses").select("response_id", "body"), "response_id")

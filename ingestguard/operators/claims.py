@@ -22,10 +22,13 @@ from ingestguard.functions.text import (
     is_variant_object,
     strict_json,
     strip_null_members,
+    utc_date,
     utc_hour,
     utf8_text,
     with_json_document,
 )
+from ingestguard.operators.cells import table_cells
+from ingestguard.operators.medians import exact_medians
 from ingestguard.operators.messages import with_message_problem
 from ingestguard.operators.ordinals import spread
 from ingestguard.sources.topics import topic_scan
@@ -294,6 +297,36 @@ def api_topic_claim_reconciliation(api_records: DataFrame, topic_claims: DataFra
                     F.coalesce("_api", "_topic").alias("records")))
 
 
+def claim_ingest_latency(responses: DataFrame, messages: DataFrame, cells: DataFrame,
+                         topic: str = "claims.ingest", table: str = "claims_ingest") -> DataFrame:
+    """Per UTC day of reporting: the API's claims, how many reached topic and store, and the median hours it took.
+
+    A claim counts once, on the day of its earliest ``reported_at``; claims
+    without one share a row with a null date.  It reached the topic with its
+    earliest message and the store with its earliest cell version.  Claims
+    that the API does not have are left out.
+    """
+    served = (claim_records_from_responses(responses).where("claim_id IS NOT NULL")
+              .groupBy("claim_id").agg(F.min("reported_at").alias("reported_at")))
+    published = (topic_claim_objects(messages, topic)
+                 .groupBy(json_string(F.col("_obj"), "claim_id").alias("claim_id")).agg(F.min("timestamp").alias("topic_at")))
+    values = table_cells(cells, table).where((F.col("family") == F.lit(b"cf")) & (F.col("qualifier") == F.lit(b"column")))
+    stored = (with_message_problem(values.select("ts", "value")).where("problem IS NULL")
+              .groupBy(json_string(F.col("_obj"), "claim_id").alias("claim_id"))
+              .agg(F.timestamp_millis(F.min("ts")).alias("store_at")))
+    delay = lambda at: F.unix_micros(at) - F.unix_micros("reported_at")
+    claims = (served.join(published, "claim_id", "left").join(stored, "claim_id", "left")
+              .select(utc_date("reported_at").alias("reported_date"), "topic_at", "store_at",
+                      delay("topic_at").alias("to_topic"), delay("store_at").alias("to_store")).checkpoint())
+    days = claims.groupBy("reported_date").agg(
+        F.count(F.lit(1)).alias("claims"), F.count("topic_at").alias("in_topic"), F.count("store_at").alias("in_store"))
+    for stage in ("topic", "store"):
+        hours = exact_medians(claims, "reported_date", f"to_{stage}", step=60_000_000)
+        days = days.join(hours.select("reported_date", (F.col("median") / 3.6e9).alias(f"hours_to_{stage}")),
+                         "reported_date", "left")
+    return days
+
+
 def response_fetch_summary(responses: DataFrame) -> DataFrame:
     """Per requested page: fetches, successes, failures and distinct bodies.
 
