@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def run_table(stem: str, folder: str) -> str:
-    """A wide-column table name for one run, from the run's folder."""
-    return f"{stem}_{folder.rsplit('/', 1)[-1][:12]}"
+    """A wide-column table name for one run, the same whenever the run's folder is the same."""
+    return f"{stem}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def ingest_targets(spark: SparkSession, tables_dir: str, folder: str) -> IngestTargets:
-    """New tables in ``folder`` for an ingest on top of the archived topic."""
-    return IngestTargets(message_table=f"{folder}/messages", topic=CLAIMS_TOPIC,
+def ingest_targets(spark: SparkSession, tables_dir: str, folder: str, topic: str = CLAIMS_TOPIC) -> IngestTargets:
+    """Tables in ``folder`` for an ingest on top of the archived topic."""
+    return IngestTargets(message_table=f"{folder}/messages", topic=topic,
                          cell_table=run_table("claims_ingest", folder),
                          cell_path=f"{folder}/cells", database=work_database(spark),
                          quarantine_path=f"{folder}/quarantine",

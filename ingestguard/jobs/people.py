@@ -52,10 +52,10 @@ def full_load_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.full_load_count_check(source, _warehouse(spark, tables_dir))
 
 
-def incremental_load_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The count check on ``people_id > 14`` of both sides; the predicate reaches both scans."""
+def incremental_load_count_check(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """The count check above a threshold of ``people_id`` on both sides; the predicate reaches both scans."""
     return checks.incremental_count_check(_people(spark, tables_dir), _warehouse(spark, tables_dir),
-                                          KEY, THRESHOLD)
+                                          KEY, threshold)
 
 
 def full_load_and_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def _staged_warehouse(spark: SparkSession, tables_dir: str, job: str) -> tuple[s
     return name, path
 
 
-def incremental_load_above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_load_above_threshold(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Append the ``people`` rows above the threshold that the warehouse still lacks.
 
     Returns the appended rows, each with this run's ``load_id`` and date.  The
@@ -81,7 +81,7 @@ def incremental_load_above_threshold(spark: SparkSession, tables_dir: str) -> Da
     """
     name, path = _staged_warehouse(spark, tables_dir, "incremental_load_above_threshold")
     appended, report = loads.incremental_load_above_threshold(
-        _people(spark, tables_dir), name, KEY, THRESHOLD)
+        _people(spark, tables_dir), name, KEY, threshold)
     report.write.parquet(f"{path}_report")
     return appended
 
@@ -139,13 +139,13 @@ def jdbc_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _people(spark, tables_dir)
 
 
-def jdbc_query_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def jdbc_query_scan(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """The ``people`` rows with ``people_id > 14``, the predicate evaluated by the source.
 
     Over JDBC the ``where`` is sent to the database; over the landed
     extract it is pushed into the Parquet scan.
     """
-    return keep_above(_people(spark, tables_dir), KEY, THRESHOLD)
+    return keep_above(_people(spark, tables_dir), KEY, threshold)
 
 
 def catalog_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +164,9 @@ def rename_with_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rename(_people(spark, tables_dir), "_new")
 
 
-def filter_above_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_above_key(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """The warehouse rows with ``people_id > 14``, repeated rows kept."""
-    return keep_above(_warehouse(spark, tables_dir), KEY, THRESHOLD)
+    return keep_above(_warehouse(spark, tables_dir), KEY, threshold)
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,13 +174,13 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.row_count(_warehouse(spark, tables_dir))
 
 
-def filtered_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_count(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Rows of the warehouse table, read by catalog name, with ``people_id > 14``.
 
     ``checks.filtered_count_sql`` gives the same count through SQL with the
     table and threshold bound as parameters.
     """
-    return checks.filtered_count(_warehouse(spark, tables_dir), F.col(KEY) > F.lit(THRESHOLD))
+    return checks.filtered_count(_warehouse(spark, tables_dir), F.col(KEY) > F.lit(threshold))
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:

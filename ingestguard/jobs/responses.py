@@ -9,7 +9,7 @@ from ingestguard.jobs.common import CLAIMS_TOPIC, ingest_targets, job_dir, new_t
 from ingestguard.operators import claims as ops
 from ingestguard.operators import json_records
 from ingestguard.operators.ordinals import spread
-from ingestguard.plans.ingest import record_run
+from ingestguard.plans.ingest import api_ingest_from_urls, record_run
 from ingestguard.plans.ingest import api_claims_ingest as ingest
 from ingestguard.sources.http import http_fetch as fetch
 
@@ -18,14 +18,28 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "claim_responses")
 
 
-def api_claims_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the successful API responses into the claim topic and a new wide-column table.
+def api_claims_ingest(spark: SparkSession, tables_dir: str, topic: str = CLAIMS_TOPIC,
+                      run_folder: str | None = None) -> DataFrame:
+    """Ingest the successful API responses into a topic and a wide-column table.
 
-    The landed ``claim_messages`` is the topic's read-only archive; this
-    run's messages are appended to a folder of its own on top of it.
+    The landed ``claim_messages`` is the topic's read-only archive; new
+    messages are appended on top of it in ``run_folder``, by default a new one.
     """
-    return ingest(_responses(spark, tables_dir),
-                  ingest_targets(spark, tables_dir, job_dir(spark, "api_claims_ingest")))
+    folder = run_folder or job_dir(spark, "api_claims_ingest")
+    return ingest(_responses(spark, tables_dir), ingest_targets(spark, tables_dir, folder, topic))
+
+
+def url_claims_ingest(spark: SparkSession, tables_dir: str, urls: str | None = None, topic: str = CLAIMS_TOPIC,
+                      run_folder: str | None = None) -> DataFrame:
+    """Fetch API pages and ingest them as ``api_claims_ingest`` does.
+
+    ``urls`` is a text file with one URL per line; without it, the URLs of the
+    archived responses are fetched anew.
+    """
+    pages = (spark.read.text(urls).select(F.trim("value").alias("url")).where("url <> ''") if urls
+             else _responses(spark, tables_dir).select(F.trim("url").alias("url")).distinct())
+    folder = run_folder or job_dir(spark, "url_claims_ingest")
+    return api_ingest_from_urls(pages, ingest_targets(spark, tables_dir, folder, topic), f"{folder}/failed_urls")
 
 
 def ingest_stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

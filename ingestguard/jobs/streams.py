@@ -1,8 +1,9 @@
 """Streaming jobs that read ``claim_messages`` as a stream of arriving message files.
 
 Each job runs until every file present has been processed
-(``availableNow``), then returns its final sink table.  Run again with the
-same checkpoint, a job resumes where it stopped.
+(``availableNow``), then returns its final sink table.  Sink and checkpoint
+lie in ``run_folder``, by default a new one.  Run again with the same folder,
+a job takes only the messages that arrived since, also after a stop midway.
 """
 
 from __future__ import annotations
@@ -21,48 +22,48 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.message_file_stream(spark, tables_dir, "claim_messages.parquet")
 
 
-def streaming_topic_to_wide_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_topic_to_wide_column(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Store every new 'claims.ingest' message as a cell; resumes without loss or duplicates."""
-    folder = job_dir(spark, "streaming_topic_to_wide_column")
+    folder = run_folder or job_dir(spark, "streaming_topic_to_wide_column")
     name = ensure_wide_column_table(spark, run_table("claims_stream", folder), f"{folder}/cells",
                                     work_database(spark), ("cf",))
     streams.topic_to_wide_column(_stream(spark, tables_dir), name, f"{folder}/checkpoint", TOPIC)
     return spark.table(name).select(*CELL_COLUMNS)
 
 
-def streaming_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_partition_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Running message count and last offset per topic partition."""
-    folder = job_dir(spark, "streaming_partition_counts")
+    folder = run_folder or job_dir(spark, "streaming_partition_counts")
     streams.partition_counts(_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
     return streams.latest_rows(spark, f"{folder}/sink", ["topic", "partition"])
 
 
-def streaming_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_dedup_messages(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Each message identity once, redelivered copies dropped."""
-    folder = job_dir(spark, "streaming_dedup_messages")
+    folder = run_folder or job_dir(spark, "streaming_dedup_messages")
     streams.dedup_messages(_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
     return streams.latest_rows(spark, f"{folder}/sink", MESSAGE_ID).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def streaming_claim_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_claim_latest_upsert(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Each claim's current state, upserted from the stream of claim messages."""
-    folder = job_dir(spark, "streaming_claim_latest_upsert")
+    folder = run_folder or job_dir(spark, "streaming_claim_latest_upsert")
     streams.claim_latest_upsert(_stream(spark, tables_dir), f"{folder}/sink",
                                 f"{folder}/checkpoint", TOPIC)
     return streams.latest_rows(spark, f"{folder}/sink", ["claim_id"])
 
 
-def streaming_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Messages and bytes per topic per event-time hour, late messages included."""
-    folder = job_dir(spark, "streaming_hourly_counts")
+    folder = run_folder or job_dir(spark, "streaming_hourly_counts")
     streams.hourly_counts(_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
     return streams.latest_rows(spark, f"{folder}/sink", ["topic", "hour"])
 
 
-def streaming_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_message_quarantine(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """The quarantine table of messages that are not usable JSON objects."""
-    folder = job_dir(spark, "streaming_message_quarantine")
+    folder = run_folder or job_dir(spark, "streaming_message_quarantine")
     streams.message_quarantine(_stream(spark, tables_dir), f"{folder}/main",
                                f"{folder}/quarantine", f"{folder}/checkpoint")
     return streams.latest_rows(spark, f"{folder}/quarantine", MESSAGE_ID,

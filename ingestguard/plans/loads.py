@@ -139,14 +139,17 @@ def claims_warehouse_load(messages: DataFrame, people: DataFrame, loaded: str, w
             .unionByName(table_replace(joined.where("NOT person_loaded"), waiting, f"{path}/waiting")))
 
 
-def fold_sink(batches: DataFrame, folded: str, path: str) -> DataFrame:
+def fold_sink(batches: DataFrame, folded: str, path: str, through: int | None = None) -> DataFrame:
     """Fold the batches of an upsert-style sink into table ``folded``, one row per claim.
 
     The greatest batch_id in the table tells how far it has come: only later
     batches are added, so a rerun counts nothing twice.  The sink itself is
     left alone and may go on growing; ``sink_rows`` reads both together.
+    While its stream runs, pass ``through=last_finished_batch(...)``, so that
+    a batch that is still being written is left for the next time.
     """
-    return table_replace(compact_batches(sink_rows(batches, folded)), folded, path)
+    ready = batches if through is None else batches.where(F.col("batch_id") <= through)
+    return table_replace(compact_batches(sink_rows(ready, folded)), folded, path)
 
 
 def sink_rows(batches: DataFrame, folded: str) -> DataFrame:

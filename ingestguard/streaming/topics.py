@@ -74,6 +74,18 @@ def append_batch(df: DataFrame, sink: str, batch_id: int) -> None:
      .write.mode("append").partitionBy(BATCH).parquet(sink))
 
 
+def last_finished_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch that a stream has written in full, by its checkpoint folder; -1 before the first."""
+    try:
+        finished = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    number = F.regexp_extract("path", r"/(\d+)$", 1).try_cast("bigint")
+    return finished.agg(F.coalesce(F.max(number), F.lit(-1))).first()[0]
+
+
 def latest_rows(spark: SparkSession, sink: str, key: Sequence[str],
                 empty_schema: str | None = None) -> DataFrame:
     """One row per key from an appended sink: the row of the latest batch.

@@ -13,7 +13,8 @@ from tests.conftest import tables
 JOBS = {name: getattr(m, name) for m in (cells, people, responses, topics)
         for name in dir(m) if not name.startswith("_") and callable(getattr(m, name))
         and getattr(getattr(m, name), "__module__", "") == m.__name__}
-JOBS.pop("http_fetch", None)
+for fetching in ("http_fetch", "url_claims_ingest"):
+    JOBS.pop(fetching)
 
 
 def _nodes(plan):
