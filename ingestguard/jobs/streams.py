@@ -19,7 +19,11 @@ TOPIC = "claims.ingest"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.message_file_stream(spark, tables_dir, "claim_messages.parquet")
+    """The landed messages, be they one file or a folder in which files arrive.
+
+    A stream takes a plain path for a folder, but a pattern may also name a file.
+    """
+    return streams.message_file_stream(spark, f"{tables_dir.rstrip('/')}/claim_messages[.]parquet", "*")
 
 
 def streaming_topic_to_wide_column(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

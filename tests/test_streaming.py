@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ingestguard.jobs import streams as jobs
 from ingestguard.operators import claims as claim_ops
 from ingestguard.operators import messages as msg_ops
 from ingestguard.operators.transforms import cells_from_messages
-from ingestguard.sources.topics import MESSAGE_ID
+from ingestguard.sources.topics import MESSAGE_ID, MESSAGE_SCHEMA
 from ingestguard.sources.wide_column import ensure_wide_column_table
 from ingestguard.streaming import topics as streams
 from tests.conftest import tables
@@ -124,3 +126,18 @@ def test_bounded_dedup_state(spark, scratch, arrivals):
         arrive()
     raw = spark.read.parquet(f"{scratch}/d")
     assert raw.count() == batch.dropDuplicates(MESSAGE_ID).count()
+
+
+@pytest.fixture()
+def landed_folder(spark, scratch):
+    """Made-up messages landed as a folder of several files: five messages of two claims, one of them delivered twice."""
+    rows = [(None, f'{{"claim_id": "{"ab"[i % 2]}", "status": "s{i}"}}'.encode(), "claims.ingest", i % 2, i,
+             dt.datetime(2026, 1, 1, i), 0) for i in (0, 1, 2, 3, 4, 4)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(3).write.parquet(f"{scratch}/claim_messages.parquet")
+    return scratch
+
+
+def test_latest_claims_from_a_folder_of_files(spark, landed_folder):
+    found = jobs.streaming_claim_latest_upsert(spark, landed_folder).collect()
+    assert sorted((r.claim_id, r.status, r.messages) for r in found) == [("a", "s4", 3), ("b", "s3", 2)]
+    assert jobs.streaming_topic_to_wide_column(spark, landed_folder).count() == 5
