@@ -141,3 +141,7 @@ def test_latest_claims_from_a_folder_of_files(spark, landed_folder):
     found = jobs.streaming_claim_latest_upsert(spark, landed_folder).collect()
     assert sorted((r.claim_id, r.status, r.messages) for r in found) == [("a", "s4", 3), ("b", "s3", 2)]
     assert jobs.streaming_topic_to_wide_column(spark, landed_folder).count() == 5
+
+
+def test_unique_messages_from_a_folder_of_files(spark, landed_folder):
+    assert sorted(r.offset for r in jobs.streaming_dedup_messages(spark, landed_folder).collect()) == [0, 1, 2, 3, 4]
