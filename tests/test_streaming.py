@@ -145,3 +145,7 @@ def test_latest_claims_from_a_folder_of_files(spark, landed_folder):
 
 def test_unique_messages_from_a_folder_of_files(spark, landed_folder):
     assert sorted(r.offset for r in jobs.streaming_dedup_messages(spark, landed_folder).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_hourly_counts_from_a_folder_of_files(spark, landed_folder):
+    assert [r.messages for r in jobs.streaming_hourly_counts(spark, landed_folder).collect()] == [1] * 5
