@@ -149,3 +149,8 @@ def test_unique_messages_from_a_folder_of_files(spark, landed_folder):
 
 def test_hourly_counts_from_a_folder_of_files(spark, landed_folder):
     assert [r.messages for r in jobs.streaming_hourly_counts(spark, landed_folder).collect()] == [1] * 5
+
+
+def test_partition_counts_from_a_folder_of_files(spark, landed_folder):
+    found = jobs.streaming_partition_counts(spark, landed_folder).collect()
+    assert sorted((r.partition, r.messages, r.last_offset) for r in found) == [(0, 3, 4), (1, 2, 3)]
