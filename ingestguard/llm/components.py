@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestguard.workspace import run_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a table of this run and read back, for loops whose plans must not grow."""
-    path = run_dir(df.sparkSession, "steps")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ingestguard.workspace import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

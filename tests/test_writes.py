@@ -225,3 +225,22 @@ def test_ingest_on_top_of_an_archive(spark, scratch):
     appended = spark.read.parquet(f"{scratch}/m")
     assert appended.count() == 6
     assert appended.groupBy("partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_an_inline_page_is_not_stored_again_with_every_record(spark, scratch):
+    """Made-up claims in a ``data:`` URL, which is as long as the page itself."""
+    import base64
+    import json
+    import pathlib
+
+    from ingestguard.plans.ingest import api_ingest_from_urls
+    from ingestguard.workspace import shared_dir
+
+    page = json.dumps([{"claim_id": uuid.uuid4().hex} for _ in range(1000)]).encode()
+    urls = spark.createDataFrame([("data:text/plain;base64," + base64.b64encode(page).decode(),)], "url string")
+    targets = IngestTargets(message_table=f"{scratch}/m", topic="t", cell_table=f"cells_{uuid.uuid4().hex}",
+                            cell_path=f"{scratch}/c", database="test_db", quarantine_path=f"{scratch}/q")
+    kept = lambda: sum(f.stat().st_size for f in pathlib.Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before = kept()
+    assert api_ingest_from_urls(urls, targets, f"{scratch}/f").first().stored_rows == 1000
+    assert kept() - before < 20 * len(page)
