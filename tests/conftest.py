@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ def tables(scale: str) -> str:
     return folder
 
 
+def shuffle_bytes(spark) -> int:
+    """The size of all shuffle files that the session holds."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(f.stat().st_size for d in folders for f in Path(d.getPath()).rglob("shuffle_*.data"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")
