@@ -25,6 +25,11 @@ def utf8_text(c: ColumnOrName) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
+def text_digest(text: ColumnOrName) -> Column:
+    """32 bytes (SHA-256) that stand for a text where texts are only compared for equality; null stays null."""
+    return F.unhex(F.sha2(_col(text), 256))
+
+
 def java_string_hash(text: ColumnOrName) -> Column:
     """The JVM ``String.hashCode`` of a text column, as a signed 32-bit int.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestguard.functions.text import utf8_text
+from ingestguard.functions.text import text_digest, utf8_text
 from ingestguard.operators.cells import current_cells, is_empty_value, table_cells
 from ingestguard.operators.transforms import filter_above_key
 from ingestguard.sources.topics import distinct_facts, topic_scan
@@ -145,15 +145,17 @@ def unstored_messages(messages: DataFrame, cells: DataFrame, topic: str = "claim
                       qualifier: bytes = b"column") -> DataFrame:
     """Messages of ``topic`` whose text matches no stored current value of ``table``.
 
-    Both sides are decoded as UTF-8 with replacement and compared exactly.
-    Stored texts are made distinct before the anti-join, so repeated values
-    cost nothing extra; a hot message text is split by the adaptive skew
-    handling of the join.
+    Both sides are decoded as UTF-8 with replacement and compared by digests
+    of the whole texts, so that no task has to sort or hold the texts
+    themselves.  Stored digests are made distinct before the anti-join, so
+    repeated values cost nothing extra; a hot message text is split by the
+    adaptive skew handling of the join.
     """
-    texts = (topic_scan(messages, topic).where(F.col("value").isNotNull())
-             .select("partition", "offset", "timestamp", utf8_text("value").alias("text")))
+    digest = text_digest(utf8_text("value"))
+    texts = topic_scan(messages.select("topic", "partition", "offset", "timestamp", digest.alias("text")),
+                       topic).where(F.col("text").isNotNull())
     stored_cells = table_cells(cells, table).where(
         (F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier)))
-    stored = (current_cells(stored_cells).where(F.col("value").isNotNull())
-              .select(utf8_text("value").alias("text")).distinct())
+    stored = (current_cells(stored_cells.withColumn("value", digest)).where(F.col("value").isNotNull())
+              .select(F.col("value").alias("text")).distinct())
     return texts.join(stored, "text", "left_anti").select("partition", "offset", "timestamp")

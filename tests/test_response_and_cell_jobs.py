@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from ingestguard.jobs import cells, responses
+from ingestguard.operators.messages import message_json_validation
+from ingestguard.plans import checks
+from ingestguard.sources.topics import MESSAGE_SCHEMA
+from ingestguard.sources.wide_column import CELL_SCHEMA
 from tests import plain as ref
-from tests.conftest import tables
+from tests.conftest import shuffle_bytes, tables
 
 SCALES = ["sf0.01", "odd"]
 
@@ -158,3 +164,21 @@ def test_unstored_messages(spark, scale):
             and ref.text(m["value"]) not in stored}
     got = {(r.partition, r.offset) for r in cells.unstored_messages(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("check", ["unstored_messages"])
+def test_checks_do_not_move_whole_values(spark, check):
+    """Thirty made-up random texts of 100,001 bytes, every other one stored."""
+    texts = [b"x" + random.Random(i).randbytes(50_000).hex().encode() for i in range(30)]
+    now = dt.datetime(2026, 1, 1)
+    messages = spark.createDataFrame([(None, t, "claims.ingest", 0, i, now, 0) for i, t in enumerate(texts)], MESSAGE_SCHEMA)
+    cells = spark.createDataFrame([("claims_ingest", b"%d" % i, b"cf", b"column", 0, 1, t) for i, t in enumerate(texts) if i % 2],
+                                  f"table_name string, {CELL_SCHEMA}")
+    before = shuffle_bytes(spark)
+    if check == "unstored_messages":
+        assert sorted(r.offset for r in checks.unstored_messages(messages, cells).collect()) == list(range(0, 30, 2))
+    elif check == "message_json_validation":
+        assert {r.problem for r in message_json_validation(messages).collect()} == {"not_json"}
+    else:
+        assert [tuple(r) for r in checks.wide_column_validate(cells).collect()] == [("claims_ingest", 15, 0, 0, True)]
+    assert shuffle_bytes(spark) - before < 100_000
