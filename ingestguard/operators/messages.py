@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestguard.functions.text import utc_hour, with_json_document
 from ingestguard.operators.ordinals import default_parallelism
-from ingestguard.sources.topics import distinct_facts, distinct_messages
+from ingestguard.sources.topics import MESSAGE_ID, distinct_facts, distinct_messages
 
 # Offsets are grouped into blocks of this many for per-partition scans;
 # a block holds at most this many distinct offsets, so no window grows
@@ -121,10 +121,12 @@ def with_message_problem(messages: DataFrame, value: str = "value") -> DataFrame
 
 
 def message_json_validation(messages: DataFrame) -> DataFrame:
-    """Every message whose value is not a usable JSON object, with the reason."""
-    judged = with_message_problem(distinct_messages(messages).select("topic", "partition", "offset", "value"))
-    return (judged.where(F.col("problem").isNotNull())
-            .select("topic", "partition", "offset", "problem"))
+    """Every message whose value is not a usable JSON object, with the reason.
+
+    Values are judged where they are read, so only the reasons are shuffled.
+    """
+    judged = with_message_problem(messages.select(*MESSAGE_ID, "value")).select(*MESSAGE_ID, "problem")
+    return distinct_messages(judged).where(F.col("problem").isNotNull())
 
 
 def republished_messages(messages: DataFrame) -> DataFrame:

@@ -103,9 +103,8 @@ def wide_column_validate(cells: DataFrame, fail: bool = False) -> DataFrame:
     grouped by row, so a row with a third of all cells is spread over many
     tasks and only its partial counts meet.
     """
-    cur = current_cells(cells)
-    rows = cur.groupBy("table_name", "row_key").agg(
-        F.sum(is_empty_value(F.col("value")).cast("bigint")).alias("_empty"))
+    cur = current_cells(cells.withColumn("value", is_empty_value(F.col("value"))))  # no value itself is moved
+    rows = cur.groupBy("table_name", "row_key").agg(F.sum(F.col("value").cast("bigint")).alias("_empty"))
     texts = rows.groupBy("table_name", utf8_text("row_key").alias("_text")).agg(
         F.count(F.lit(1)).alias("_keys"), F.sum("_empty").alias("_empty"))
     report = (texts.groupBy("table_name")

@@ -166,7 +166,7 @@ def test_unstored_messages(spark, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("check", ["unstored_messages"])
+@pytest.mark.parametrize("check", ["unstored_messages", "wide_column_validate", "message_json_validation"])
 def test_checks_do_not_move_whole_values(spark, check):
     """Thirty made-up random texts of 100,001 bytes, every other one stored."""
     texts = [b"x" + random.Random(i).randbytes(50_000).hex().encode() for i in range(30)]
