@@ -109,9 +109,11 @@ def rare_shingle_buckets(open_buckets: DataFrame, texts: DataFrame) -> DataFrame
                    .withColumn("common", F.count(F.lit(1)).over(own) - F.col("place") + 1)
                    .where(F.col("common") >= F.ceil(F.col("n") * LINKED / 100))
                    .select("key", "doc_id", "n", "common", "group"))
-    # A document leaves a bucket where even the smallest set is too large for the shingles it can share.
+    # A document leaves a bucket where even the smallest set is too large for the shingles it can share.  Its best
+    # partner has just these shingles, or is the smallest set if all have more; smaller sets there change nothing.
     smallest = first.groupBy("key").agg(F.min("n").alias("smallest"))
-    return stored(first.join(smallest, "key").where(may_link("n", "common", "smallest", "smallest")).drop("smallest")
+    return stored(first.join(smallest, "key").withColumn("best", F.greatest("common", "smallest"))
+                  .where(may_link("n", "common", "best", "best")).drop("smallest", "best")
                   .withColumn("rank", F.row_number().over(in_bucket.orderBy("doc_id"))))
 
 

@@ -135,6 +135,17 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_like_documents_meet_beside_short_ones(spark):
+    """Short excerpts in every bucket must not keep two long, like texts from being compared."""
+    text = words(random.Random(3), 100).split()
+    texts = [" ".join(text), " ".join([*text[:97], "x", "y", "z"]), *(" ".join(text[i:i + 5]) for i in range(96))]
+    rows = [(i, t, max(1, len(t.split()) - 4), i) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, n bigint, group bigint")
+    buckets = near_duplicates.rare_shingle_buckets(documents.drop("text"), documents.select("doc_id", "text"))
+    met = buckets.where("doc_id < 2").groupBy("key").count().where("count = 2")
+    assert not met.isEmpty()
+
+
 def test_quality_counts_equal_brute_force(spark, corpus):
     repeated = " ".join(["one two three four five six"] * 3)
     more = spark.createDataFrame([(900, repeated, "en", "s"), (901, "a b\na b\n\nc #$", "en", None)], DOCS)
