@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestguard.jobs.common import job_dir, run_table, work_database
-from ingestguard.sources.topics import MESSAGE_ID
+from ingestguard.sources.tables import table_path
+from ingestguard.sources.topics import MESSAGE_ID, MESSAGE_SCHEMA
 from ingestguard.sources.wide_column import CELL_COLUMNS, ensure_wide_column_table
 from ingestguard.streaming import topics as streams
 
@@ -22,7 +23,9 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed messages, be they one file or a folder in which files arrive.
 
     A stream takes a plain path for a folder, but a pattern may also name a file.
+    As a pattern may match nothing, the table is looked up first: one that is missing fails here.
     """
+    spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "claim_messages"))
     return streams.message_file_stream(spark, f"{tables_dir.rstrip('/')}/claim_messages[.]parquet", "*")
 
 
@@ -46,7 +49,7 @@ def streaming_dedup_messages(spark: SparkSession, tables_dir: str, run_folder: s
     """Each message identity once, redelivered copies dropped."""
     folder = run_folder or job_dir(spark, "streaming_dedup_messages")
     streams.dedup_messages(_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
-    return streams.latest_rows(spark, f"{folder}/sink", MESSAGE_ID).select(
+    return streams.latest_rows(spark, f"{folder}/sink", MESSAGE_ID, MESSAGE_SCHEMA).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -55,7 +58,9 @@ def streaming_claim_latest_upsert(spark: SparkSession, tables_dir: str, run_fold
     folder = run_folder or job_dir(spark, "streaming_claim_latest_upsert")
     streams.claim_latest_upsert(_stream(spark, tables_dir), f"{folder}/sink",
                                 f"{folder}/checkpoint", TOPIC)
-    return streams.latest_rows(spark, f"{folder}/sink", ["claim_id"])
+    return streams.latest_rows(spark, f"{folder}/sink", ["claim_id"],
+                               "claim_id string, status string, policy_no string, timestamp timestamp, "
+                               "partition int, offset bigint, messages bigint")
 
 
 def streaming_hourly_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -8,12 +8,13 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from ingestguard.jobs import streams as jobs
 from ingestguard.operators import claims as claim_ops
 from ingestguard.operators import messages as msg_ops
 from ingestguard.operators.transforms import cells_from_messages
-from ingestguard.sources.topics import MESSAGE_ID, MESSAGE_SCHEMA
+from ingestguard.sources.topics import MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
 from ingestguard.sources.wide_column import ensure_wide_column_table
 from ingestguard.streaming import topics as streams
 from tests.conftest import tables
@@ -154,3 +155,21 @@ def test_hourly_counts_from_a_folder_of_files(spark, landed_folder):
 def test_partition_counts_from_a_folder_of_files(spark, landed_folder):
     found = jobs.streaming_partition_counts(spark, landed_folder).collect()
     assert sorted((r.partition, r.messages, r.last_offset) for r in found) == [(0, 3, 4), (1, 2, 3)]
+
+
+@pytest.fixture()
+def quiet_topic(spark, scratch):
+    """A topic that no message has reached yet."""
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/claim_messages.parquet")
+    return scratch
+
+
+def test_unique_messages_of_a_quiet_topic(spark, quiet_topic):
+    found = jobs.streaming_dedup_messages(spark, quiet_topic)
+    assert found.columns == MESSAGE_COLUMNS and found.isEmpty()
+    assert jobs.streaming_claim_latest_upsert(spark, quiet_topic).isEmpty()
+
+
+def test_a_missing_topic_is_no_quiet_topic(spark, scratch):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.streaming_dedup_messages(spark, scratch)
