@@ -67,7 +67,8 @@ def streaming_hourly_counts(spark: SparkSession, tables_dir: str, run_folder: st
     """Messages and bytes per topic per event-time hour, late messages included."""
     folder = run_folder or job_dir(spark, "streaming_hourly_counts")
     streams.hourly_counts(_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
-    return streams.latest_rows(spark, f"{folder}/sink", ["topic", "hour"])
+    return streams.latest_rows(spark, f"{folder}/sink", ["topic", "hour"],
+                               "topic string, hour timestamp, messages bigint, bytes bigint")
 
 
 def streaming_message_quarantine(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -173,3 +173,8 @@ def test_unique_messages_of_a_quiet_topic(spark, quiet_topic):
 def test_a_missing_topic_is_no_quiet_topic(spark, scratch):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         jobs.streaming_dedup_messages(spark, scratch)
+
+
+def test_hourly_counts_of_a_quiet_topic(spark, quiet_topic):
+    found = jobs.streaming_hourly_counts(spark, quiet_topic)
+    assert found.columns == ["topic", "hour", "messages", "bytes"] and found.isEmpty()
