@@ -42,7 +42,8 @@ def streaming_partition_counts(spark: SparkSession, tables_dir: str, run_folder:
     """Running message count and last offset per topic partition."""
     folder = run_folder or job_dir(spark, "streaming_partition_counts")
     streams.partition_counts(_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
-    return streams.latest_rows(spark, f"{folder}/sink", ["topic", "partition"])
+    return streams.latest_rows(spark, f"{folder}/sink", ["topic", "partition"],
+                               "topic string, partition int, messages bigint, last_offset bigint")
 
 
 def streaming_dedup_messages(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

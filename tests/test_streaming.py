@@ -178,3 +178,8 @@ def test_a_missing_topic_is_no_quiet_topic(spark, scratch):
 def test_hourly_counts_of_a_quiet_topic(spark, quiet_topic):
     found = jobs.streaming_hourly_counts(spark, quiet_topic)
     assert found.columns == ["topic", "hour", "messages", "bytes"] and found.isEmpty()
+
+
+def test_partition_counts_of_a_quiet_topic(spark, quiet_topic):
+    found = jobs.streaming_partition_counts(spark, quiet_topic)
+    assert found.columns == ["topic", "partition", "messages", "last_offset"] and found.isEmpty()
