@@ -1,10 +1,9 @@
 """Align the tokens that two tokenizers make of the same texts.
 
 Tokens are compared by where they end in the text's bytes.  Where both
-tokenizers end a token at the same byte, a group of tokens ends.  Most
-stretches match one to one.  There the two arrays of ends agree at a fixed
-shift of their indexes, and steps of doubling length jump ahead.  Where the
-arrays part, the group is walked token by token, which gives the next shift.
+tokenizers end a token at the same byte, a group of tokens ends.  Each side
+marks its ends on the bytes, and the other side looks its own ends up there,
+so the work is the same however rarely the two vocabularies agree.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ class SentenceEncoder(PieceEncoder):
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
         found = self.model.encode([p[1:].decode() for p in pieces], num_threads=1)
         found = [ids or [self.space] for ids in found]  # the piece is a single space
-        return [np.array(ids, np.uint32) for ids in found], np.array([len(ids) for ids in found], np.int32)
+        return [np.fromiter(chain.from_iterable(found), np.uint32)], np.fromiter(map(len, found), np.int32, len(found))
 
 
 @lru_cache(maxsize=1)
@@ -72,40 +72,12 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     ``a`` and ``b`` are rising and finish with the same value.
     """
-    raw_a, raw_b = a.astype(np.int64).tobytes(), b.astype(np.int64).tobytes()
-    a, b = a.tolist(), b.tolist()
-    runs = []  # index in a, index in b, length
-    i = j = 0
-    while i < len(a):
-        start, step = i, 1
-        shift = 8 * (j - i)
-        while step:  # doubling while the arrays agree at this shift, then halving
-            low, high = 8 * i, 8 * (i + step)
-            if high <= len(raw_a) and raw_a[low:high] == raw_b[low + shift:high + shift]:
-                i += step
-                step *= 2
-                continue
-            step //= 2
-            while step:
-                high = 8 * (i + step)
-                if high <= len(raw_a) and raw_a[8 * i:high] == raw_b[8 * i + shift:high + shift]:
-                    i += step
-                step //= 2
-        runs.append((start, j, i - start))
-        j += i - start
-        if i < len(a):  # an irregular group: go on with the side that is behind until both end together
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            runs.append((i, j, 1))
-            i, j = i + 1, j + 1
-    if not runs:
+    if not len(a):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first_a, first_b, sizes = np.array(runs, np.int64).T
-    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.repeat(first_a, sizes) + inside, np.repeat(first_b, sizes) + inside
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    ends_a, ends_b = np.zeros((2, a[-1] + 1), bool)
+    ends_a[a] = ends_b[b] = True
+    return np.flatnonzero(ends_b[a]), np.flatnonzero(ends_a[b])
 
 
 def _offsets(ends: np.ndarray) -> pa.Array:

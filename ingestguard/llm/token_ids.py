@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,7 @@ class PieceEncoder:
             pa.large_binary(), len(starts),
             [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        slot = np.fromiter((self.known.get(p, -1) for p in distinct), np.int64, len(distinct))
+        slot = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(slot < 0)
         ids, sizes = self.ids, self.sizes
         if len(new):

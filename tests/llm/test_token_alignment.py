@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -26,6 +27,16 @@ def test_common_ends_equal_the_intersection():
     assert len(common_ends(np.zeros(0), np.zeros(0))[0]) == 0
 
 
+def test_ends_that_rarely_agree_cost_no_more():
+    n = 600_000
+    like, unlike = np.arange(0, n + 1, 3), np.append(np.arange(1, n, 4), n)
+
+    def seconds(b: np.ndarray) -> float:
+        return min(timeit.repeat(lambda: common_ends(like, b), number=1, repeat=5))
+
+    assert seconds(unlike) < 3 * seconds(like)
+
+
 def test_alignment_equals_a_plain_one(spark):
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
